@@ -1,8 +1,8 @@
 """Strict parsing of the raw action log's text columns into typed columns.
 
 All parsers are Column expressions evaluated in the JVM.  None of them
-depends on the session time zone: times are zoneless and are assembled from
-their calendar fields with ``try_make_timestamp_ntz``.
+depends on the session time zone: times are parsed straight to
+``timestamp_ntz`` and differences are taken between zoneless values.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 # Action times: date, a one- or two-digit hour, two-digit minute and second.
-ACTION_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
+ACTION_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
 
 # A base-10 integer item of an id list, after trimming.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -27,18 +27,20 @@ def _col(c: str | Column) -> Column:
 def parse_date(c: str | Column) -> Column:
     """Text in exactly ``yyyy-MM-dd`` form on a real calendar day, else null."""
     c = _col(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
 
 
 def parse_action_time(c: str | Column) -> Column:
     """Text ``yyyy-MM-dd H:mm:ss`` (hour 0-23, padded or not) as a zoneless timestamp.
 
-    Impossible calendar dates, hour 24, other layouts, empty text and null
-    all give null.
+    One regular expression checks the layout; a one-digit hour is padded and
+    the text cast to ``timestamp_ntz``, which rejects impossible calendar
+    dates and hour 24.  Other layouts, empty text and null give null.
     """
     c = _col(c)
-    part = [F.regexp_extract(c, ACTION_TIME_PATTERN, i).cast("int") for i in range(1, 7)]
-    return F.when(c.rlike(ACTION_TIME_PATTERN), F.try_make_timestamp_ntz(*part))
+    padded = F.when(F.substring(c, 13, 1) == F.lit(":"),
+                    F.concat(F.substring(c, 1, 11), F.lit("0"), F.substring(c, 12, 8))).otherwise(c)
+    return F.when(c.rlike(ACTION_TIME_PATTERN), padded.try_cast("timestamp_ntz"))
 
 
 def epoch_seconds(ts: str | Column) -> Column:

@@ -31,7 +31,7 @@ def load_date_in_range(start_date, end_date, date_col: str = "date") -> Column:
     lo, hi = _as_date(start_date), _as_date(end_date)
     c = F.col(date_col)
     text_range = (c >= F.lit(lo.isoformat())) & (c <= F.lit(hi.isoformat()))
-    return text_range & parse_date(c).between(F.lit(lo), F.lit(hi))
+    return text_range & parse_date(c).isNotNull()
 
 
 def filter_date_range(actions: DataFrame, start_date, end_date) -> DataFrame:

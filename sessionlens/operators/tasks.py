@@ -129,7 +129,11 @@ def load_task(tasks: DataFrame, task_id) -> "DecodedTask":
     row = rows[0]
     if not row["valid"]:
         raise TaskError(f"task {key} is invalid: {row['reason']}")
-    return DecodedTask(task_id=key, start_date=row["start_date"], end_date=row["end_date"],
+    return _decoded(row)
+
+
+def _decoded(row) -> "DecodedTask":
+    return DecodedTask(task_id=int(row["task_id"]), start_date=row["start_date"], end_date=row["end_date"],
                        params=SegmentParams.from_row(row))
 
 
@@ -139,6 +143,14 @@ def first_valid_task_id(tasks: DataFrame):
     return None if row is None else row["t"]
 
 
+def load_first_valid_task(tasks: DataFrame) -> "DecodedTask":
+    """Decode the valid task with the smallest id, in one lookup; raise ``TaskError`` when none is valid."""
+    rows = valid_tasks(tasks).orderBy("task_id").limit(1).collect()
+    if not rows:
+        raise TaskError("the task table holds no valid task")
+    return _decoded(rows[0])
+
+
 class DecodedTask:
     """A valid task: its id, date range and segment filters."""
 

@@ -59,10 +59,25 @@ def session_days(actions: DataFrame, start_date=None, end_date=None) -> DataFram
 
 
 def sessions_with_days(days: DataFrame) -> DataFrame:
-    """One row per session holding its daily partials and its candidate owners."""
-    gathered = days.groupBy("session_id").agg(F.collect_list(F.struct(*_DAY_FIELDS)).alias("days"))
+    """One row per session: its daily partials, its whole-session values and its candidate owners.
+
+    The whole-session values serve every task whose range covers all of the
+    session's load dates, which is most pairs; only sessions crossing a
+    task's range edge are re-merged from their daily partials.
+    """
+    gathered = days.groupBy("session_id").agg(
+        F.collect_list(F.struct(*_DAY_FIELDS)).alias("days"),
+        F.min("load_date").alias("first_date"),
+        F.max("load_date").alias("last_date"),
+        F.min("owner").alias("all_owner"),
+        F.max("end_time").alias("all_end_time"),
+        F.sum("step_length").alias("all_step_length"))
     return gathered.select(
-        "session_id", "days",
+        "session_id", "days", "first_date", "last_date", "all_owner", "all_end_time", "all_step_length",
+        F.array_sort(F.array_distinct(F.flatten(F.transform("days", lambda d: d["search_keywords"]))))
+        .alias("all_search_keywords"),
+        F.array_sort(F.array_distinct(F.flatten(F.transform("days", lambda d: d["click_category_ids"]))))
+        .alias("all_click_category_ids"),
         F.explode(F.array_distinct(F.transform("days", lambda d: d["owner"]["user_id"]))).alias("candidate"))
 
 
@@ -72,32 +87,56 @@ def candidate_profiles(days: DataFrame, users: DataFrame) -> DataFrame:
     return sessions.join(profile_side(users).withColumnRenamed("user_id", "candidate"), "candidate", "inner")
 
 
-def _in_range(days: Column) -> Column:
-    return F.filter(days, lambda d: d["load_date"].between(F.col("start_date"), F.col("end_date")))
+def _overlaps() -> Column:
+    """The session's load-date span overlaps the task's range."""
+    return (F.col("first_date") <= F.col("end_date")) & (F.col("last_date") >= F.col("start_date"))
 
 
 def _merged_session(rows: DataFrame) -> DataFrame:
-    """Per (task, candidate row): the session truncated to the task's range, owner first."""
-    kept = _in_range(F.col("days"))
-    owner = F.array_min(F.transform(kept, lambda d: d["owner"]))
-    start = owner["ts"]
-    end = F.array_max(F.transform(kept, lambda d: d["end_time"]))
-    steps = F.aggregate(kept, F.lit(0).cast("bigint"), lambda acc, d: acc + d["step_length"])
-    keywords = F.array_sort(F.array_distinct(F.flatten(F.transform(kept, lambda d: d["search_keywords"]))))
-    categories = F.array_sort(F.array_distinct(F.flatten(F.transform(kept, lambda d: d["click_category_ids"]))))
-    out = rows.select(
+    """Per (task, candidate row): the session truncated to the task's range, owner first.
+
+    A session whose load dates all lie in the range keeps its whole-session
+    values; one whose span misses the range gets nulls; only a session
+    crossing a range edge has its in-range daily partials merged.  Each value
+    decides this with two date comparisons first, because Catalyst may move
+    these expressions into the join condition ahead of the span test.
+    """
+    inside = (F.col("first_date") >= F.col("start_date")) & (F.col("last_date") <= F.col("end_date"))
+    kept = F.filter("days", lambda d: d["load_date"].between(F.col("start_date"), F.col("end_date")))
+
+    def pick(whole: str, merged: Column) -> Column:
+        return F.when(inside, F.col(whole)).when(~_overlaps(), F.lit(None)).otherwise(merged)
+
+    owner = pick("all_owner", F.array_min(F.transform(kept, lambda d: d["owner"])))
+    end = pick("all_end_time", F.array_max(F.transform(kept, lambda d: d["end_time"])))
+    steps = pick("all_step_length", F.aggregate(kept, F.lit(0).cast("bigint"), lambda acc, d: acc + d["step_length"]))
+    keywords = pick("all_search_keywords",
+                    F.array_sort(F.array_distinct(F.flatten(F.transform(kept, lambda d: d["search_keywords"])))))
+    categories = pick("all_click_category_ids",
+                      F.array_sort(F.array_distinct(F.flatten(F.transform(kept, lambda d: d["click_category_ids"])))))
+    staged = rows.select(
         "task_id", *[F.col(c).alias(f"t_{c}") for c in TASK_PARAM_COLUMNS[2:]],
-        "session_id", "candidate", owner["user_id"].alias("user_id"),
+        "session_id", "candidate", owner.alias("owner"), end.alias("end_time"), steps.alias("step_length"),
         keywords.alias("search_keywords"), categories.alias("click_category_ids"),
-        start.alias("start_time"), end.alias("end_time"),
-        seconds_between(start, end).alias("visit_length"), steps.alias("step_length"),
+        "age", "professional", "city", "sex")
+    start = F.col("owner.ts")
+    out = staged.select(
+        "task_id", *[f"t_{c}" for c in TASK_PARAM_COLUMNS[2:]],
+        "session_id", "candidate", F.col("owner.user_id").alias("user_id"),
+        "search_keywords", "click_category_ids", start.alias("start_time"), "end_time",
+        seconds_between(start, F.col("end_time")).alias("visit_length"), "step_length",
         "age", "professional", "city", "sex")
     return out.where(F.col("candidate") == F.col("user_id")).drop("candidate")
 
 
 def _pair_with_tasks(candidates: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Pair session rows with the tasks whose range holds at least one of the session's load dates.
+
+    The span test on two dates is cheap and comes first; the exact test
+    over the daily partials only runs for spans that overlap.
+    """
     touches = F.exists("days", lambda d: d["load_date"].between(F.col("start_date"), F.col("end_date")))
-    return candidates.join(F.broadcast(tasks), touches, "inner")
+    return candidates.join(F.broadcast(tasks), _overlaps() & touches, "inner")
 
 
 def _selected(candidates: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -112,11 +151,14 @@ class AllTasksPlan:
                  max_broadcast_tasks: int = MAX_BROADCAST_TASKS):
         self.spark = actions.sparkSession
         self.tasks = valid_tasks(tasks).select("task_id", *TASK_PARAM_COLUMNS)
-        span = self.tasks.where(F.col("start_date") <= F.col("end_date")).agg(
-            F.min("start_date").alias("lo"), F.max("end_date").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-        self.task_count = self.tasks.count()
+        ordered = F.col("start_date") <= F.col("end_date")
+        stats = self.tasks.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(F.when(ordered, F.col("start_date"))).alias("lo"),
+            F.max(F.when(ordered, F.col("end_date"))).alias("hi")).first()
+        self.task_count = stats["n"]
         self.max_broadcast_tasks = max_broadcast_tasks
-        self.span = (span["lo"], span["hi"]) if span and span["n"] else None
+        self.span = (stats["lo"], stats["hi"]) if stats["lo"] is not None else None
         self.actions = actions
         self.users = users
 

@@ -35,12 +35,10 @@ DEFAULT_INSTANT = "2026-03-15 12:00:00"
 
 
 def _task_id(t: Tables, task_id):
+    """The given task id, or the decoded valid task with the smallest id."""
     if task_id is not None:
         return task_id
-    found = task_ops.first_valid_task_id(t.tasks)
-    if found is None:
-        raise task_ops.TaskError("the task table holds no valid task")
-    return found
+    return task_ops.load_first_valid_task(t.tasks)
 
 
 # --- scans and views ---------------------------------------------------------
@@ -165,7 +163,7 @@ def filter_equal(spark: SparkSession, tables_dir: str, field=DEFAULT_EQUAL_FIELD
 def filter_segment(spark: SparkSession, tables_dir: str, task_id=None) -> DataFrame:
     """The enriched session table filtered by one task's demographic, keyword and category filters."""
     t = Tables(spark, tables_dir)
-    task = task_ops.load_task(t.tasks, _task_id(t, task_id))
+    task = report.resolve_task(t.tasks, _task_id(t, task_id))
     return segments.filter_segment(sessions.session_table_build(t.actions, t.users), task.params)
 
 

@@ -20,6 +20,11 @@ from sessionlens.operators.stats import (
 from sessionlens.operators.tasks import DecodedTask, load_task
 
 
+def resolve_task(tasks: DataFrame, task) -> DecodedTask:
+    """A decoded task, given either its id (looked up and validated) or an already decoded task."""
+    return task if isinstance(task, DecodedTask) else load_task(tasks, task)
+
+
 def task_sessions(actions: DataFrame, users: DataFrame, task: DecodedTask) -> DataFrame:
     """The enriched session rows a task selects.
 
@@ -33,14 +38,14 @@ def task_sessions(actions: DataFrame, users: DataFrame, task: DecodedTask) -> Da
 
 def segment_sessions(actions: DataFrame, users: DataFrame, tasks: DataFrame, task_id) -> DataFrame:
     """The session rows one task selects, tagged with its ``task_id``, for drill-down."""
-    task = load_task(tasks, task_id)
+    task = resolve_task(tasks, task_id)
     rows = task_sessions(actions, users, task)
     return rows.select(F.lit(task.task_id).cast("bigint").alias("task_id"), *schemas.ENRICHED_SESSION_COLUMNS)
 
 
 def task_counters(actions: DataFrame, users: DataFrame, tasks: DataFrame, task_id) -> DataFrame:
     """One row: the task id, its session count and its fifteen bucket counts."""
-    task = load_task(tasks, task_id)
+    task = resolve_task(tasks, task_id)
     return session_counters(task_sessions(actions, users, task), task.task_id)
 
 
