@@ -3,23 +3,19 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
-
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from pyspark.sql import SparkSession  # noqa: E402
+from pyspark.sql import SparkSession
 
 
 def data_dir(name: str) -> str:
     """A folder of the test data: ``sf0.001``, ``sf0.01``, ``sf0.1`` or the ``odd`` copy beside them."""
     root = os.environ["TEST_DATA_DIR"]
-    if name == "odd":
-        return os.path.join(os.path.dirname(os.path.abspath(root.rstrip("/"))), "odd") \
-            if not os.path.isdir(os.path.join(root, "odd")) else os.path.join(root, "odd")
-    return os.path.join(root, name)
+    path = os.path.join(root, name)
+    if name == "odd" and not os.path.isdir(path):
+        path = os.path.join(os.path.dirname(os.path.abspath(root.rstrip("/"))), "odd")
+    return path
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +37,13 @@ def spark():
 def scratch():
     """A fresh folder for one test's output."""
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture(scope="session")
+def tables_001():
+    return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def tables_01():
+    return data_dir("sf0.01")
