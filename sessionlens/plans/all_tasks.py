@@ -147,9 +147,11 @@ def _selected(candidates: DataFrame, tasks: DataFrame) -> DataFrame:
 class AllTasksPlan:
     """Shared pieces of the all-task reports over one action log, profile and task table."""
 
-    def __init__(self, actions: DataFrame, users: DataFrame, tasks: DataFrame,
-                 max_broadcast_tasks: int = MAX_BROADCAST_TASKS):
-        self.spark = actions.sparkSession
+    def __init__(self, actions: DataFrame | None, users: DataFrame, tasks: DataFrame,
+                 max_broadcast_tasks: int = MAX_BROADCAST_TASKS, days: DataFrame | None = None):
+        """``days`` may be given instead of ``actions``: per (session, load date) partials as ``session_days`` makes."""
+        self.spark = users.sparkSession
+        self.given_days = days
         self.tasks = valid_tasks(tasks).select("task_id", *TASK_PARAM_COLUMNS)
         ordered = F.col("start_date") <= F.col("end_date")
         stats = self.tasks.agg(
@@ -163,6 +165,8 @@ class AllTasksPlan:
         self.users = users
 
     def days(self) -> DataFrame:
+        if self.given_days is not None:
+            return self.given_days
         if self.span is None:
             return session_days(self.actions.where(F.lit(False)))
         return session_days(self.actions, *self.span)
