@@ -18,6 +18,7 @@ from sessionlens.operators.segments import SegmentParams
 from sessionlens.plans import all_tasks, report
 from sessionlens.sources import views
 from sessionlens.sources.tables import Tables
+from sessionlens.streaming import jobs as streaming
 
 # Default parameters of the single-filter jobs.
 DEFAULT_START_DATE = "2026-03-05"
@@ -277,6 +278,20 @@ def packed_records_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.packed_records_export(session_table_build(spark, tables_dir))
 
 
+# --- streaming --------------------------------------------------------------------------
+
+def stream_actions_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaming.stream_actions_ingest(spark, tables_dir)
+
+
+def stream_session_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaming.stream_session_rollup(spark, tables_dir)
+
+
+def stream_session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaming.stream_session_report(spark, tables_dir)
+
+
 def segment_params(row) -> SegmentParams:
     """Segment parameters of a decoded task row."""
     return SegmentParams.from_row(row)

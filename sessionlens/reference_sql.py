@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("sessionlens.operators", "sessionlens.plans")
+_PACKAGES = ("sessionlens.operators", "sessionlens.plans", "sessionlens.streaming")
 
 
 def _find(name: str) -> str:
