@@ -137,12 +137,6 @@ def _decoded(row) -> "DecodedTask":
                        params=SegmentParams.from_row(row))
 
 
-def first_valid_task_id(tasks: DataFrame):
-    """The smallest valid task id, or None when no task is valid."""
-    row = valid_tasks(tasks).agg(F.min("task_id").alias("t")).first()
-    return None if row is None else row["t"]
-
-
 def load_first_valid_task(tasks: DataFrame) -> "DecodedTask":
     """Decode the valid task with the smallest id, in one lookup; raise ``TaskError`` when none is valid."""
     rows = valid_tasks(tasks).orderBy("task_id").limit(1).collect()
