@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.operators import actions as act
-from sessionlens.operators import flows, quality, records, segments, sessions, stats, tasks as task_ops
+from sessionlens.operators import categories, flows, quality, records, segments, sessions, stats, tasks as task_ops
 from sessionlens.operators.segments import SegmentParams
 from sessionlens.plans import all_tasks, report
 from sessionlens.sources import views
@@ -278,6 +278,10 @@ def packed_records_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.packed_records_export(session_table_build(spark, tables_dir))
 
 
+def top_categories(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return categories.top_categories(Tables(spark, tables_dir).actions, k)
+
+
 def page_flow_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return flows.page_flow_conversion(t.actions, t.tasks)
