@@ -49,3 +49,42 @@ def test_all_tasks_results_keyed_and_resumable(spark, scratch):
     got = sorted(outputs.read_all_task_results(spark, out).collect())
     assert got == sorted(all_tasks.session_report_all_tasks(a, users, tasks).collect())
     assert [r["task_id"] for r in spark.read.parquet(os.path.join(out, "rejected")).collect()] == [3]
+
+
+def test_segment_export_and_report_append(spark, scratch, tables_001):
+    import pytest
+    from sessionlens.operators.tasks import TaskError
+    from sessionlens.plans import jobs
+    base = os.path.join(scratch, "segments")
+    first = outputs.export_segment(spark, tables_001, 26, base)
+    outputs.export_segment(spark, tables_001, 26, base)
+    stored = spark.read.parquet(os.path.join(base, "task_id=26")).count()
+    assert stored == first.count() == jobs.session_count(spark, tables_001, 26).first()["session_count"]
+    stats = os.path.join(scratch, "stats")
+    outputs.run_session_report(spark, tables_001, 26, stats)
+    outputs.run_session_report(spark, tables_001, 26, stats)
+    assert spark.read.parquet(stats).count() == 2
+    for bad in (999999, 87, None):
+        with pytest.raises(TaskError):
+            outputs.run_session_report(spark, tables_001, bad, stats)
+
+
+def test_patched_records_written(spark, scratch, tables_001):
+    from sessionlens.operators.records import packed_records_patch
+    from sessionlens.sources.tables import Tables
+    t = Tables(spark, tables_001)
+    path = os.path.join(scratch, "patched")
+    outputs.write_patched_records(t.packed_sessions, t.record_patches, path)
+    outputs.write_patched_records(t.packed_sessions, t.record_patches, path)
+    assert sorted(spark.read.parquet(path).collect()) == sorted(packed_records_patch(t.packed_sessions, t.record_patches).collect())
+
+
+def test_views_accept_parameterised_sql(spark, tables_001):
+    from sessionlens.sources import views
+    from sessionlens.sources.tables import Tables
+    t = Tables(spark, tables_001)
+    views.register_views(t.actions, t.users)
+    n = views.query_views(spark, "SELECT count(*) AS n FROM user_visit_action WHERE date = :d", {"d": "2026-03-05"}).first()["n"]
+    assert n == t.actions.where(F.col("date") == "2026-03-05").count()
+    counts = {r["view_name"]: r["row_count"] for r in views.view_row_counts(spark).collect()}
+    assert counts == {"user_visit_action": t.actions.count(), "user_info": t.users.count()}
