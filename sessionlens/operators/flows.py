@@ -53,11 +53,22 @@ def flow_steps(flows: DataFrame) -> DataFrame:
     return flows.select("task_id", F.inline(pairs))
 
 
-def _task_actions(actions: DataFrame, flows: DataFrame) -> DataFrame:
+def _task_actions(actions: DataFrame, flows: DataFrame, flow_count: int) -> DataFrame:
+    """Actions paired with each flow task whose load-date range holds them.
+
+    Up to ``MAX_FLOW_TASKS`` flow tasks are broadcast and matched by range;
+    beyond that each task's range is expanded into its days and matched by
+    an equi-join on the load date, which Spark can shuffle.
+    """
     rows = actions.where(F.col("session_id").isNotNull() & F.col("page_id").isNotNull()).select(
         "session_id", "page_id", parse_date("date").alias("load_date"), parse_action_time("action_time").alias("ts"))
-    in_range = F.col("load_date").between(F.col("start_date"), F.col("end_date"))
-    return rows.join(F.broadcast(flows.select("task_id", "start_date", "end_date")), in_range, "inner")
+    ranges = flows.select("task_id", "start_date", "end_date")
+    if flow_count <= MAX_FLOW_TASKS:
+        in_range = F.col("load_date").between(F.col("start_date"), F.col("end_date"))
+        return rows.join(F.broadcast(ranges), in_range, "inner").drop("start_date", "end_date")
+    days = ranges.where(F.col("start_date") <= F.col("end_date")).select(
+        "task_id", F.explode(F.sequence("start_date", "end_date")).alias("load_date"))
+    return rows.join(days, "load_date", "inner")
 
 
 def _jumps(task_actions: DataFrame) -> DataFrame:
@@ -82,13 +93,19 @@ def _jumps(task_actions: DataFrame) -> DataFrame:
 def page_flow_conversion(actions: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per task with a target flow and per adjacent pair of it: jumps, base and conversion rate."""
     flows = task_flows(tasks)
+    flow_count = flows.count()
     steps = flow_steps(flows)
-    task_actions = _task_actions(actions, flows)
+    small = flow_count <= MAX_FLOW_TASKS
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    task_actions = _task_actions(actions, flows, flow_count)
     jumps = (_jumps(task_actions)
-             .join(F.broadcast(steps), ["task_id", "from_page", "to_page"])
+             .join(side(steps), ["task_id", "from_page", "to_page"])
              .groupBy("task_id", "step").agg(F.count(F.lit(1)).alias("jump_count")))
     first_pages = steps.where(F.col("step") == 1).select("task_id", F.col("from_page").alias("page_id"))
-    visits = (task_actions.join(F.broadcast(first_pages), ["task_id", "page_id"])
+    visits = (task_actions.join(side(first_pages), ["task_id", "page_id"])
               .groupBy("task_id").agg(F.count(F.lit(1)).alias("visits")))
     counted = (steps.join(jumps, ["task_id", "step"], "left").join(visits, "task_id", "left")
                .select("task_id", "step", "from_page", "to_page",

@@ -65,3 +65,15 @@ def test_matches_brute_force_across_hours_and_dates(spark):
     assert sorted(got[1]) == _brute_force(timed, "2026-03-01", "2026-03-02", flow)
     assert sorted(got[2]) == _brute_force(timed, "2026-03-02", "2026-03-02", flow)
     assert any(n > 0 for _, _, _, _, n, _ in got[1])
+
+
+def test_many_flow_tasks_take_the_equi_join_path(spark, monkeypatch):
+    from sessionlens.operators import flows
+    rows = [{"session_id": "s", "user_id": 1, "page_id": p, "date": "2026-03-01",
+             "action_time": f"2026-03-01 1:00:0{i}"} for i, p in enumerate([1, 2, 1, 2, 3])]
+    params = [(1, json.dumps({"startDate": ["2026-03-01"], "endDate": ["2026-03-01"], "targetPageFlow": ["1,2,3"]}))]
+    df, tasks = actions_df(spark, rows), tasks_df(spark, params)
+    expected = sorted(page_flow_conversion(df, tasks).collect())
+    monkeypatch.setattr(flows, "MAX_FLOW_TASKS", 0)
+    assert sorted(page_flow_conversion(df, tasks).collect()) == expected
+    assert [tuple(r)[1:] for r in expected] == [(1, 1, 2, 2, 2, 1.0), (2, 2, 3, 2, 1, 0.5)]
