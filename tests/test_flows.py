@@ -35,6 +35,7 @@ def _brute_force(rows, start, end, flow):
 
 
 def test_matches_brute_force_across_hours_and_dates(spark):
+    # Made-up sessions: random pages, gaps that cross hour and day edges, late and unparsable rows.
     rng = random.Random(7)
     rows = []
     t0 = dt.datetime(2026, 3, 1, 22, 50, 0)

@@ -1,3 +1,5 @@
+"""Writing jobs; the action, profile and task rows are made up for the tests."""
+
 import os
 
 from helpers import act, actions_df, tasks_df, users_df
