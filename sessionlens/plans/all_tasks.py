@@ -36,6 +36,7 @@ from sessionlens.operators.segments import segment_predicate_columns
 from sessionlens.operators.sessions import profile_side, session_actions, session_partial_aggs
 from sessionlens.operators.stats import COUNTER_COLUMNS, bucket_counts_long, counters_by_task, session_ratios
 from sessionlens.operators.tasks import valid_tasks
+from sessionlens.sources.checkpoints import checkpoint_root
 
 # Largest number of tasks broadcast to the executors in one pass.
 MAX_BROADCAST_TASKS = 2000
@@ -176,6 +177,7 @@ class AllTasksPlan:
         candidates = candidate_profiles(self.days(), self.users)
         if self.task_count <= self.max_broadcast_tasks:
             return _selected(candidates, self.tasks)
+        checkpoint_root(self.spark)
         candidates = candidates.checkpoint(eager=True)
         ids = [r["task_id"] for r in self.tasks.select("task_id").orderBy("task_id").collect()]
         out = None

@@ -26,6 +26,7 @@ from sessionlens.functions.parsing import parse_date
 from sessionlens.operators import actions as act
 from sessionlens.operators.sessions import finish_session, session_actions, session_partial_aggs
 from sessionlens.plans import all_tasks
+from sessionlens.sources.checkpoints import run_folder
 from sessionlens.sources.files import write_replacing, write_replacing_partitions
 from sessionlens.sources.tables import scan_tasks, scan_users
 
@@ -155,15 +156,6 @@ def read_report(spark: SparkSession, report_path: str) -> DataFrame:
 
 # --- jobs over a folder of tables ------------------------------------------------------
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's checkpoint and output, under the session's ``spark.checkpoint.dir``."""
-    import uuid
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return os.path.join(base, "sessionlens", name, uuid.uuid4().hex)
-
-
 def _table_source(tables_dir: str) -> StreamSource:
     return StreamSource(tables_dir, "visit_actions.parquet")
 
