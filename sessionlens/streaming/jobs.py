@@ -8,9 +8,8 @@ replayed), which makes every batch idempotent and the whole job
 exactly-once: a restart neither loses nor repeats rows.
 
 Sessions are never closed by a watermark: a late action may belong to any
-session, so the stateful operators keep one state row per session (or per
-session and load date).  For large state, run with the RocksDB state store
-provider.
+session, so the stateful operators keep one state row per session.  For
+large state, run with the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from sessionlens import schemas
 from sessionlens.functions.parsing import parse_date
 from sessionlens.operators import actions as act
 from sessionlens.operators.sessions import finish_session, session_actions, session_partial_aggs
+from sessionlens.operators.stats import COUNTER_COLUMNS, session_ratios
 from sessionlens.plans import all_tasks
 from sessionlens.sources.checkpoints import run_folder
 from sessionlens.sources.files import write_replacing, write_replacing_partitions
@@ -121,30 +121,56 @@ def current_sessions(spark: SparkSession, log_path: str) -> DataFrame:
 
 # --- task reports ------------------------------------------------------------------
 
+# Emitted rows: one per load date of a touched session, in its version before and after the batch.
+_VERSION_SCHEMA = ("session_id string, version string, load_date date, no_time boolean, owner_ts timestamp_ntz, "
+                   "owner_uid bigint, end_time timestamp_ntz, step_length bigint, search_keywords array<string>, "
+                   "click_category_ids array<bigint>")
+
+
+def _version_days(emitted: DataFrame, version: str) -> DataFrame:
+    owner = F.struct(F.col("no_time"), F.col("owner_ts").alias("ts"), F.col("owner_uid").alias("user_id"))
+    return emitted.where(F.col("version") == F.lit(version)).select(
+        "session_id", "load_date", owner.alias("owner"), "end_time", "step_length", "search_keywords",
+        "click_category_ids")
+
+
 def session_report_stream(spark: SparkSession, source: StreamSource, users: DataFrame, tasks: DataFrame,
-                          days_log_path: str, report_path: str, checkpoint: str,
+                          deltas_path: str, report_path: str, checkpoint: str,
                           available_now: bool = True, timeout_s: float | None = None):
-    """Keep every valid task's report current while actions arrive.
-
-    The state store keeps per (session, load date) partial aggregates; each
-    batch appends the partials it changed to a log, then recomputes the
-    report of every valid task from the latest partials with the all-task
-    plan and replaces the report rows in ``report_path`` (one partition per
-    task).  Recomputing from the partials, not from raw actions, makes late
-    rows and restarts harmless: the report always equals the batch report
-    over everything consumed so far.
+    """Keep every valid task's report current while actions arrive, with work per batch ∝ sessions touched.
+
+    A stateful operator keyed by session keeps each session's per-load-date
+    partials and, for every session a batch touches, emits its version before
+    and after the batch.  Each batch then counts both versions per task with
+    the all-task plan; the difference is that batch's counter delta, stored
+    under the batch id (a replay overwrites it).  The report rows are the
+    summed deltas turned into ratios, replaced per task.  Late rows simply
+    update their session's state, and a restart resumes from the checkpoint.
     """
+    from pyspark import cloudpickle
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from sessionlens.streaming import state
+
+    cloudpickle.register_pickle_by_value(state)
     stream = source.read(spark)
     rows = session_actions(stream, parse_date("date").alias("load_date")).where(F.col("load_date").isNotNull())
-    days = rows.groupBy("session_id", "load_date").agg(*session_partial_aggs())
+    versions = rows.groupBy("session_id").applyInPandasWithState(
+        state.merge_session_batch, _VERSION_SCHEMA, "days string", "append", GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_replacing(batch, _batch_folder(days_log_path, batch_id))
-        current = latest_versions(spark.read.parquet(days_log_path), ["session_id", "load_date"])
-        plan = all_tasks.AllTasksPlan(None, users, tasks, days=current)
-        write_replacing_partitions(all_tasks.session_ratios(plan.counters()), report_path, ["task_id"])
-
-    return _run(days.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint,
+        emitted = batch.persist()
+        after = all_tasks.AllTasksPlan(None, users, tasks, days=_version_days(emitted, "new")).counters()
+        before = all_tasks.AllTasksPlan(None, users, tasks, days=_version_days(emitted, "old")).counters()
+        delta = after.alias("a").join(before.alias("b"), "task_id").select(
+            "task_id", *[(F.col(f"a.{c}") - F.col(f"b.{c}")).alias(c) for c in COUNTER_COLUMNS])
+        write_replacing(delta, _batch_folder(deltas_path, batch_id))
+        emitted.unpersist()
+        totals = spark.read.parquet(deltas_path).groupBy("task_id").agg(
+            *[F.sum(c).cast("bigint").alias(c) for c in COUNTER_COLUMNS])
+        write_replacing_partitions(session_ratios(totals), report_path, ["task_id"])
+
+    return _run(versions.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint,
                 available_now, timeout_s)
 
 
@@ -181,6 +207,6 @@ def stream_session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_session_report")
     users = scan_users(spark, os.path.join(tables_dir, "user_profiles.parquet"))
     tasks = scan_tasks(spark, os.path.join(tables_dir, "analysis_tasks.parquet"))
-    session_report_stream(spark, _table_source(tables_dir), users, tasks, os.path.join(run, "days"),
+    session_report_stream(spark, _table_source(tables_dir), users, tasks, os.path.join(run, "deltas"),
                           os.path.join(run, "report"), os.path.join(run, "checkpoint"))
     return read_report(spark, os.path.join(run, "report"))

@@ -1,0 +1,66 @@
+"""Per-session state of the streaming report: daily partials merged batch by batch.
+
+These functions run inside Python workers.  They use only the standard
+library and pandas, so the module can be shipped to the workers by value.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+
+import pandas as pd
+
+# Columns of the emitted rows, matching the schema the streaming job declares.
+VERSION_COLUMNS = ["session_id", "version", "load_date", "no_time", "owner_ts", "owner_uid", "end_time",
+                   "step_length", "search_keywords", "click_category_ids"]
+
+
+def _day_partial(rows) -> list:
+    """[no_time, owner ts, owner user id, last ts, steps, keywords, categories] of one session day's actions."""
+    timed = rows[rows["ts"].notna()]
+    if len(timed):
+        first = timed["ts"].min()
+        owner = [False, first.isoformat(), int(timed.loc[timed["ts"] == first, "user_id"].min())]
+        end = timed["ts"].max().isoformat()
+    else:
+        owner = [True, None, int(rows["user_id"].min())]
+        end = None
+    keywords = sorted({k for k in rows["keyword"] if k is not None})
+    categories = sorted({int(c) for c in rows["click_category_id"].dropna()})
+    return owner + [end, int(len(rows)), keywords, categories]
+
+
+def _owner_order(p: list):
+    return (p[0], p[1] or "", p[2])
+
+
+def _merge_partials(a: list, b: list) -> list:
+    owner = min(a[:3], b[:3], key=_owner_order)
+    ends = [e for e in (a[3], b[3]) if e is not None]
+    return owner + [max(ends) if ends else None, a[4] + b[4], sorted(set(a[5]) | set(b[5])),
+                    sorted(set(a[6]) | set(b[6]))]
+
+
+def merge_session_batch(key, batches, state):
+    """Merge one session's new actions into its per-load-date partials; emit the old and new versions.
+
+    The state holds the session's partials as JSON keyed by load date.
+    Times are ISO text, which orders like the times themselves.
+    """
+    old = json.loads(state.get[0]) if state.exists else {}
+    new = {d: list(p) for d, p in old.items()}
+    for pdf in batches:
+        for load_date, rows in pdf.groupby("load_date"):
+            d = load_date.isoformat() if hasattr(load_date, "isoformat") else str(load_date)
+            part = _day_partial(rows)
+            new[d] = _merge_partials(new[d], part) if d in new else part
+    state.update((json.dumps(new),))
+    out = []
+    for version, days in (("old", old), ("new", new)):
+        for d, p in days.items():
+            out.append({"session_id": key[0], "version": version, "load_date": dt.date.fromisoformat(d),
+                        "no_time": p[0], "owner_ts": pd.Timestamp(p[1]) if p[1] else None, "owner_uid": p[2],
+                        "end_time": pd.Timestamp(p[3]) if p[3] else None, "step_length": p[4],
+                        "search_keywords": p[5], "click_category_ids": p[6]})
+    yield pd.DataFrame(out, columns=VERSION_COLUMNS)

@@ -63,7 +63,7 @@ def test_rollup_stream_restart(spark, scratch, arriving):
 def test_report_stream_restart(spark, scratch, arriving):
     t, inbox, deliver, n = arriving
     src = stream.StreamSource(inbox, max_files_per_trigger=2)
-    days, report, ck = (os.path.join(scratch, x) for x in ("days", "report", "ck"))
+    days, report, ck = (os.path.join(scratch, x) for x in ("deltas", "report", "ck"))
     deliver(2)
     stream.session_report_stream(spark, src, t.users, t.tasks, days, report, ck)
     deliver(n)
