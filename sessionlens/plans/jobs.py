@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from sessionlens.operators import actions as act
 from sessionlens.operators import categories, flows, quality, records, segments, sessions, stats, tasks as task_ops
-from sessionlens.operators.segments import SegmentParams
 from sessionlens.plans import all_tasks, report
 from sessionlens.sources import views
 from sessionlens.sources.tables import Tables
@@ -299,11 +298,3 @@ def stream_session_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming.stream_session_report(spark, tables_dir)
-
-
-def segment_params(row) -> SegmentParams:
-    """Segment parameters of a decoded task row."""
-    return SegmentParams.from_row(row)
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
