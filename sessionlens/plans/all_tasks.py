@@ -79,13 +79,27 @@ def sessions_with_days(days: DataFrame) -> DataFrame:
         .alias("all_search_keywords"),
         F.array_sort(F.array_distinct(F.flatten(F.transform("days", lambda d: d["click_category_ids"]))))
         .alias("all_click_category_ids"),
-        F.explode(F.array_distinct(F.transform("days", lambda d: d["owner"]["user_id"]))).alias("candidate"))
+        F.array_distinct(F.transform("days", lambda d: d["owner"]["user_id"])).alias("candidates"))
 
 
-def candidate_profiles(days: DataFrame, users: DataFrame) -> DataFrame:
-    """Each session's candidate owners joined to their profile rows (k rows for k profiles)."""
+def candidate_profiles(days: DataFrame, users: DataFrame, narrow: bool = False) -> DataFrame:
+    """Each session's candidate owners joined to their profile rows (k rows for k profiles).
+
+    By default the session rows meet the profiles directly: when the profile
+    table is under the broadcast threshold Spark broadcasts it and nothing
+    moves.  With ``narrow`` only a (session, candidate) map meets the
+    profiles, and the profile columns come back to the session rows on
+    ``session_id``, on which those rows are already partitioned; use it when
+    the profile table is too large to broadcast, so that the wide session
+    rows are never shuffled by user id.
+    """
     sessions = sessions_with_days(days)
-    return sessions.join(profile_side(users).withColumnRenamed("user_id", "candidate"), "candidate", "inner")
+    profiles = profile_side(users).withColumnRenamed("user_id", "candidate")
+    if not narrow:
+        return sessions.select("*", F.explode("candidates").alias("candidate")).drop("candidates").join(
+            profiles, "candidate", "inner")
+    pairs = sessions.select("session_id", F.explode("candidates").alias("candidate"))
+    return sessions.drop("candidates").join(pairs.join(profiles, "candidate", "inner"), "session_id", "inner")
 
 
 def _overlaps() -> Column:
@@ -149,8 +163,14 @@ class AllTasksPlan:
     """Shared pieces of the all-task reports over one action log, profile and task table."""
 
     def __init__(self, actions: DataFrame | None, users: DataFrame, tasks: DataFrame,
-                 max_broadcast_tasks: int = MAX_BROADCAST_TASKS, days: DataFrame | None = None):
-        """``days`` may be given instead of ``actions``: per (session, load date) partials as ``session_days`` makes."""
+                 max_broadcast_tasks: int = MAX_BROADCAST_TASKS, days: DataFrame | None = None,
+                 narrow_profile_join: bool = False):
+        """``days`` may be given instead of ``actions``: per (session, load date) partials as ``session_days`` makes.
+
+        ``narrow_profile_join`` selects the join of ``candidate_profiles`` meant
+        for profile tables too large to broadcast.
+        """
+        self.narrow_profile_join = narrow_profile_join
         self.spark = users.sparkSession
         self.given_days = days
         self.tasks = valid_tasks(tasks).select("task_id", *TASK_PARAM_COLUMNS)
@@ -174,7 +194,7 @@ class AllTasksPlan:
 
     def selected_rows(self) -> DataFrame:
         """Every (task, session row) a valid task selects, with the truncated session's columns."""
-        candidates = candidate_profiles(self.days(), self.users)
+        candidates = candidate_profiles(self.days(), self.users, self.narrow_profile_join)
         if self.task_count <= self.max_broadcast_tasks:
             return _selected(candidates, self.tasks)
         checkpoint_root(self.spark)

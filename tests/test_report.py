@@ -101,3 +101,11 @@ def test_report_laws_on_tables(spark, tables_001):
     for row in jobs.bucket_counts_all_tasks(spark, tables_001).groupBy("task_id", "dimension").sum("session_count").collect():
         if row["dimension"] == "step_length":
             assert row["sum(session_count)"] == together[row["task_id"]]["session_count"]
+
+
+def test_narrow_profile_join_matches(spark, tables_001):
+    from sessionlens.sources.tables import Tables
+    t = Tables(spark, tables_001)
+    wide = all_tasks.AllTasksPlan(t.actions, t.users, t.tasks).selected_rows()
+    narrow = all_tasks.AllTasksPlan(t.actions, t.users, t.tasks, narrow_profile_join=True).selected_rows()
+    assert sorted(map(str, wide.collect())) == sorted(map(str, narrow.collect()))
