@@ -63,4 +63,7 @@ def merge_session_batch(key, batches, state):
                         "no_time": p[0], "owner_ts": pd.Timestamp(p[1]) if p[1] else None, "owner_uid": p[2],
                         "end_time": pd.Timestamp(p[3]) if p[3] else None, "step_length": p[4],
                         "search_keywords": p[5], "click_category_ids": p[6]})
-    yield pd.DataFrame(out, columns=VERSION_COLUMNS)
+    frame = pd.DataFrame(out, columns=VERSION_COLUMNS)
+    for c in ("owner_ts", "end_time"):
+        frame[c] = pd.to_datetime(frame[c])
+    yield frame
