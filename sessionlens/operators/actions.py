@@ -61,29 +61,33 @@ def clean_actions(actions: DataFrame) -> DataFrame:
     )
 
 
-def _reject_reason() -> Column:
-    """First reason a raw action row cannot be used, or null for a usable row."""
-    reason = (F.when(parse_date("date").isNull(), F.lit("bad_date"))
-              .when(F.col("session_id").isNull(), F.lit("missing_session_id"))
-              .when(F.col("user_id").isNull(), F.lit("missing_user_id"))
-              .when(parse_action_time("action_time").isNull(), F.lit("bad_action_time")))
-    for c in schemas.ID_LIST_COLUMNS:
-        reason = reason.when(id_list_has_bad_item(c), F.lit(f"bad_{c}"))
-    return reason
-
-
 def split_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the raw log into typed usable rows and quarantined raw rows.
 
     A row is quarantined when its date, session id, user id or action time is
     missing or does not parse, or when an id list holds an item that is not a
     base-10 integer.  Quarantined rows keep their raw values and gain a
-    ``reason``.  Both outputs derive from one tagged projection, so callers
-    that write both can cache it and scan the input once.
+    ``reason``.  Each row is typed once: the reason is read off the typed
+    values, and both outputs come from that one projection.
     """
-    tagged = actions.select(*schemas.ACTION_COLUMNS, _reject_reason().alias("reason"))
-    good = clean_actions(tagged.where(F.col("reason").isNull()))
-    bad = tagged.where(F.col("reason").isNotNull())
+    typed = [
+        parse_date("date").alias("t_date"),
+        parse_action_time("action_time").alias("t_action_time"),
+        nonempty(F.col("search_keyword")).alias("t_search_keyword"),
+    ] + [parse_id_list(c).alias(f"t_{c}") for c in schemas.ID_LIST_COLUMNS]
+    staged = actions.select(*schemas.ACTION_COLUMNS, *typed)
+    reason = (F.when(F.col("t_date").isNull(), F.lit("bad_date"))
+              .when(F.col("session_id").isNull(), F.lit("missing_session_id"))
+              .when(F.col("user_id").isNull(), F.lit("missing_user_id"))
+              .when(F.col("t_action_time").isNull(), F.lit("bad_action_time")))
+    for c in schemas.ID_LIST_COLUMNS:
+        reason = reason.when(id_list_has_bad_item(c), F.lit(f"bad_{c}"))
+    tagged = staged.withColumn("reason", reason)
+    good = tagged.where(F.col("reason").isNull()).select(
+        F.col("t_date").alias("date"), "user_id", "session_id", "page_id",
+        F.col("t_action_time").alias("action_time"), F.col("t_search_keyword").alias("search_keyword"),
+        "click_category_id", "click_product_id", *[F.col(f"t_{c}").alias(c) for c in schemas.ID_LIST_COLUMNS])
+    bad = tagged.where(F.col("reason").isNotNull()).select(*schemas.ACTION_COLUMNS, "reason")
     return good, bad
 
 
