@@ -109,3 +109,23 @@ def test_narrow_profile_join_matches(spark, tables_001):
     wide = all_tasks.AllTasksPlan(t.actions, t.users, t.tasks).selected_rows()
     narrow = all_tasks.AllTasksPlan(t.actions, t.users, t.tasks, narrow_profile_join=True).selected_rows()
     assert sorted(map(str, wide.collect())) == sorted(map(str, narrow.collect()))
+
+
+def test_adding_a_filter_never_raises_the_count(spark, edge):
+    import itertools
+    actions, users, _ = edge
+    filters = [{"startAge": ["10"], "endAge": ["50"]}, {"keywords": ["hotpot,cake"]}, {"categoryIds": ["12"]},
+               {"cities": ["city1"]}, {"sex": ["male"]}, {"professionals": ["teacher"]}]
+    combos = [c for r in range(len(filters) + 1) for c in itertools.combinations(range(len(filters)), r)]
+    params = []
+    for i, combo in enumerate(combos):
+        p = dict(BASE)
+        for j in combo:
+            p.update(filters[j])
+        params.append((i + 1, json.dumps(p)))
+    tasks = tasks_df(spark, params)
+    counts = {r["task_id"]: r["session_count"] for r in all_tasks.session_report_all_tasks(actions, users, tasks).collect()}
+    for i, combo in enumerate(combos):
+        for j, other in enumerate(combos):
+            if set(combo) < set(other):
+                assert counts[j + 1] <= counts[i + 1], (combo, other)
