@@ -33,19 +33,32 @@ def session_actions(actions: DataFrame, *extra: Column) -> DataFrame:
                     "click_category_id", *extra))
 
 
-def session_partial_aggs() -> list[Column]:
+def session_partial_aggs(keywords: bool = True, categories: bool = True) -> list[Column]:
     """Aggregates over ``session_actions`` rows that combine into a session's rollup.
 
     Every one is mergeable (min, max, count, set union), so groups can be
-    aggregated per day and merged later without revisiting actions.
+    aggregated per day and merged later without revisiting actions.  A set
+    that no consumer needs can be left out (see ``empty_sets``).
     """
-    return [
+    aggs = [
         F.min(owner_key(F.col("ts"), F.col("user_id"))).alias("owner"),
         F.max("ts").alias("end_time"),
         F.count(F.lit(1)).alias("step_length"),
-        F.collect_set("keyword").alias("search_keywords"),
-        F.collect_set("click_category_id").alias("click_category_ids"),
     ]
+    if keywords:
+        aggs.append(F.collect_set("keyword").alias("search_keywords"))
+    if categories:
+        aggs.append(F.collect_set("click_category_id").alias("click_category_ids"))
+    return aggs
+
+
+def empty_sets(df: DataFrame) -> DataFrame:
+    """Add empty keyword and category sets where the partial aggregates left them out."""
+    if "search_keywords" not in df.columns:
+        df = df.withColumn("search_keywords", F.array().cast("array<string>"))
+    if "click_category_ids" not in df.columns:
+        df = df.withColumn("click_category_ids", F.array().cast("array<bigint>"))
+    return df
 
 
 def finish_session(df: DataFrame) -> DataFrame:

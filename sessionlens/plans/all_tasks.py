@@ -33,7 +33,7 @@ from sessionlens.functions.buckets import ratio_columns
 from sessionlens.functions.parsing import parse_date, seconds_between
 from sessionlens.operators.actions import load_date_in_range
 from sessionlens.operators.segments import segment_predicate_columns
-from sessionlens.operators.sessions import profile_side, session_actions, session_partial_aggs
+from sessionlens.operators.sessions import empty_sets, profile_side, session_actions, session_partial_aggs
 from sessionlens.operators.stats import COUNTER_COLUMNS, bucket_counts_long, counters_by_task, session_ratios
 from sessionlens.operators.tasks import valid_tasks
 from sessionlens.sources.checkpoints import checkpoint_root
@@ -47,16 +47,20 @@ TASK_PARAM_COLUMNS = ["start_date", "end_date", "start_age", "end_age", "profess
 _DAY_FIELDS = ["load_date", "owner", "end_time", "step_length", "search_keywords", "click_category_ids"]
 
 
-def session_days(actions: DataFrame, start_date=None, end_date=None) -> DataFrame:
+def session_days(actions: DataFrame, start_date=None, end_date=None, keywords: bool = True,
+                 categories: bool = True) -> DataFrame:
     """Mergeable partials per (session, valid load date).
 
     With a date span, actions filed outside it are skipped at the scan.
-    Rows whose load date does not parse never belong to any task.
+    Rows whose load date does not parse never belong to any task.  Keyword
+    or category sets that no task filters on are not collected (they are
+    the costly part of the aggregate) and come out empty.
     """
     if start_date is not None and end_date is not None:
         actions = actions.where(load_date_in_range(start_date, end_date))
     rows = session_actions(actions, parse_date("date").alias("load_date")).where(F.col("load_date").isNotNull())
-    return rows.groupBy("session_id", "load_date").agg(*session_partial_aggs())
+    days = rows.groupBy("session_id", "load_date").agg(*session_partial_aggs(keywords, categories))
+    return empty_sets(days).select("session_id", "load_date", *_DAY_FIELDS[1:])
 
 
 def sessions_with_days(days: DataFrame) -> DataFrame:
@@ -178,8 +182,12 @@ class AllTasksPlan:
         stats = self.tasks.agg(
             F.count(F.lit(1)).alias("n"),
             F.min(F.when(ordered, F.col("start_date"))).alias("lo"),
-            F.max(F.when(ordered, F.col("end_date"))).alias("hi")).first()
+            F.max(F.when(ordered, F.col("end_date"))).alias("hi"),
+            F.count_if(F.col("keywords").isNotNull()).alias("with_keywords"),
+            F.count_if(F.col("category_ids").isNotNull()).alias("with_categories")).first()
         self.task_count = stats["n"]
+        self.needs_keywords = stats["with_keywords"] > 0
+        self.needs_categories = stats["with_categories"] > 0
         self.max_broadcast_tasks = max_broadcast_tasks
         self.span = (stats["lo"], stats["hi"]) if stats["lo"] is not None else None
         self.actions = actions
@@ -188,9 +196,10 @@ class AllTasksPlan:
     def days(self) -> DataFrame:
         if self.given_days is not None:
             return self.given_days
+        sets = {"keywords": self.needs_keywords, "categories": self.needs_categories}
         if self.span is None:
-            return session_days(self.actions.where(F.lit(False)))
-        return session_days(self.actions, *self.span)
+            return session_days(self.actions.where(F.lit(False)), **sets)
+        return session_days(self.actions, *self.span, **sets)
 
     def selected_rows(self) -> DataFrame:
         """Every (task, session row) a valid task selects, with the truncated session's columns."""

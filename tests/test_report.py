@@ -129,3 +129,16 @@ def test_adding_a_filter_never_raises_the_count(spark, edge):
         for j, other in enumerate(combos):
             if set(combo) < set(other):
                 assert counts[j + 1] <= counts[i + 1], (combo, other)
+
+
+def test_unused_sets_are_not_collected(spark, edge):
+    actions, users, _ = edge
+    plain = [(i + 1, json.dumps({**BASE, **p})) for i, (p, _, _) in enumerate(CASES)
+             if "keywords" not in p and "categoryIds" not in p]
+    tasks = tasks_df(spark, plain)
+    together = all_tasks.session_report_all_tasks(actions, users, tasks)
+    plan = together._sc._jvm.PythonSQLUtils.explainString(together._jdf.queryExecution(), "formatted")
+    assert "collect_set" not in plan
+    got = {r["task_id"]: r.asDict() for r in together.collect()}
+    for task_id, _ in plain:
+        assert got[task_id] == report.session_report(actions, users, tasks, task_id).first().asDict()
