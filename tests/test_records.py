@@ -72,3 +72,27 @@ def test_export_then_import_round_trip(spark):
         F.monotonically_increasing_id().alias("record_id"), "packed", F.lit(T0).alias("exported_at")))
     got = {r["session_id"]: (r["search_keywords"], r["click_category_ids"], r["city"]) for r in back.collect()}
     assert got == {"s1": ("tea,茶", "0,12", "Falel"), "s2": ("", "", "")}
+
+
+def test_round_trip_on_the_session_table(spark, tables_001):
+    from sessionlens.operators.sessions import session_table_build
+    from sessionlens.sources.tables import Tables
+    t = Tables(spark, tables_001)
+    enriched = session_table_build(t.actions, t.users)
+    exported = packed_records_export(enriched)
+    back = packed_records_import(exported.select(
+        F.monotonically_increasing_id().alias("record_id"), "packed", F.lit(T0).alias("exported_at")))
+    expected = enriched.select(
+        F.coalesce("session_id", F.lit("")).alias("session_id"),
+        F.array_join("search_keywords", ",").alias("search_keywords"),
+        F.array_join(F.transform("click_category_ids", lambda x: x.cast("string")), ",").alias("click_category_ids"),
+        *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
+          for c in ["visit_length", "step_length", "age", "professional", "city", "sex"]])
+    cols = expected.columns
+    clean = F.lit(True)
+    for c in cols:
+        clean = clean & ~F.col(c).contains("|")
+    want = sorted(tuple(r) for r in expected.where(clean).collect())
+    got = sorted(tuple(r) for r in back.select(*cols).where(clean).collect())
+    assert want
+    assert got == want
