@@ -10,7 +10,6 @@ reports on the smallest valid task id of the task table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sessionlens.operators import actions as act
 from sessionlens.operators import categories, flows, quality, records, segments, sessions, stats, tasks as task_ops

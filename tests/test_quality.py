@@ -1,6 +1,5 @@
 """Data-quality reports on made-up action and profile rows."""
 
-import pytest
 from helpers import act, actions_df, users_df
 
 from sessionlens.operators.quality import (
