@@ -280,6 +280,12 @@ def top_categories(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
     return categories.top_categories(Tables(spark, tables_dir).actions, k)
 
 
+def top_categories_by_task(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    plan = all_tasks.AllTasksPlan(t.actions, t.users, t.tasks)
+    return categories.top_categories_by_task(plan.selected_rows(), plan.tasks, t.actions, k)
+
+
 def page_flow_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return flows.page_flow_conversion(t.actions, t.tasks)
