@@ -101,3 +101,51 @@ def test_visit_bucket_edges(spark, seconds, label):
 def test_step_bucket_edges(spark, steps, label):
     df = spark.createDataFrame([(steps,)], "v bigint")
     assert df.select(bucket_label(F.col("v"), STEP_BUCKETS).alias("b")).first()["b"] == label
+
+
+def _brute_time(text):
+    import re
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})", text or "")
+    if not m:
+        return None
+    y, mo, d, h, mi, s = map(int, m.groups())
+    try:
+        return dt.datetime(y, mo, d, h, mi, s)
+    except ValueError:
+        return None
+
+
+def _brute_date(text):
+    import re
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text or ""):
+        return None
+    try:
+        return dt.date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def test_parsers_match_calendar_rules_on_random_text(spark):
+    import random
+    rng = random.Random(11)
+
+    def field(width, hi, lo=0):
+        n = rng.randint(lo, hi)
+        return str(n).zfill(width) if rng.random() < 0.9 else str(n)
+
+    samples = []
+    for _ in range(3000):
+        # Years start at 1: Python's datetime cannot hold the year 0 that Spark's calendar has.
+        date = f"{field(4, 2100, 1)}-{field(2, 13)}-{field(2, 32)}"
+        time = f"{rng.randint(0, 25)}:{field(2, 61)}:{field(2, 61)}"
+        if rng.random() < 0.3:
+            time = time.zfill(8)
+        text = f"{date} {time}" if rng.random() < 0.8 else date
+        if rng.random() < 0.05:
+            text = text + rng.choice([" ", "x", ".0"])
+        samples.append(text)
+    df = spark.createDataFrame([(s,) for s in samples], "v string")
+    got = df.select("v", parse_action_time("v").alias("t"), parse_date("v").alias("d")).collect()
+    for r in got:
+        assert r["t"] == _brute_time(r["v"]), r["v"]
+        assert r["d"] == _brute_date(r["v"]), r["v"]
