@@ -29,12 +29,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.functions.buckets import ratio_columns
+from sessionlens.functions.buckets import count_columns, half_up_ratio, ratio_columns
 from sessionlens.functions.parsing import parse_date, seconds_between
 from sessionlens.operators.actions import load_date_in_range
 from sessionlens.operators.segments import segment_predicate_columns
 from sessionlens.operators.sessions import empty_sets, profile_side, session_actions, session_partial_aggs
-from sessionlens.operators.stats import COUNTER_COLUMNS, bucket_counts_long, counters_by_task, session_ratios
+from sessionlens.operators.stats import (
+    COUNTER_COLUMNS, bucket_counts_long, counter_aggs, counters_by_task, session_ratios,
+)
 from sessionlens.operators.tasks import valid_tasks
 from sessionlens.sources.checkpoints import checkpoint_root
 
@@ -250,4 +252,18 @@ def approx_session_count_all_tasks(actions: DataFrame, users: DataFrame, tasks:
     return counts.select("task_id", F.col("session_count").cast("double").alias("approx_session_count"))
 
 
+def session_report_by_day(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per valid task and per calendar day on which its selected sessions start: count and ratios.
+
+    Each selected session row (as counted by the task's report) falls on the
+    day its truncated session starts; sessions without a parsed time form a
+    row with a null day.  The day rows of a task sum to its session count.
+    """
+    rows = AllTasksPlan(actions, users, tasks).selected_rows()
+    counts = rows.withColumn("day", F.to_date("start_time")).groupBy("task_id", "day").agg(*counter_aggs())
+    return counts.select(
+        "task_id", "day", F.col("session_count").cast("bigint").alias("session_count"),
+        *[half_up_ratio(c, "session_count").alias(r) for c, r in zip(count_columns(), ratio_columns())])
+
+
 REPORT_COLUMNS = ["task_id", "session_count"] + ratio_columns()

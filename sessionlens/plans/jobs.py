@@ -219,6 +219,11 @@ def session_report_all_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return all_tasks.session_report_all_tasks(t.actions, t.users, t.tasks)
 
 
+def session_report_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return all_tasks.session_report_by_day(t.actions, t.users, t.tasks)
+
+
 def task_session_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return all_tasks.task_session_membership(t.actions, t.users, t.tasks)

@@ -142,3 +142,12 @@ def test_unused_sets_are_not_collected(spark, edge):
     got = {r["task_id"]: r.asDict() for r in together.collect()}
     for task_id, _ in plain:
         assert got[task_id] == report.session_report(actions, users, tasks, task_id).first().asDict()
+
+
+def test_report_by_day_sums_to_task_count(spark, tables_001):
+    from sessionlens.plans import jobs
+    totals = {r["task_id"]: r["session_count"] for r in jobs.session_report_all_tasks(spark, tables_001).collect()}
+    by_day = {}
+    for r in jobs.session_report_by_day(spark, tables_001).collect():
+        by_day[r["task_id"]] = by_day.get(r["task_id"], 0) + r["session_count"]
+    assert by_day == {k: v for k, v in totals.items() if v}
