@@ -108,6 +108,22 @@ def export_segment(spark: SparkSession, tables_dir: str, task_id, base_path: str
     return rows
 
 
+def export_segment_and_count(spark: SparkSession, tables_dir: str, task_id, base_path: str) -> dict:
+    """Export one task's selected sessions and return its sixteen counters, from the same pass.
+
+    The counters are observed metrics of the write (``DataFrame.observe``),
+    so the sessions are computed once for both the export and the counts.
+    """
+    from pyspark.sql import Observation
+
+    from sessionlens.operators.stats import counter_aggs
+    t = tables.Tables(spark, tables_dir)
+    rows = report.segment_sessions(t.actions, t.users, t.tasks, task_id)
+    observation = Observation("segment_counters")
+    write_replacing_partitions(rows.observe(observation, *counter_aggs()), base_path, ["task_id"])
+    return dict(observation.get)
+
+
 def write_patched_records(records_df: DataFrame, patches: DataFrame, path: str) -> None:
     """Write every record after its winning patches, replacing the earlier version of the output."""
     write_replacing(records.packed_records_patch(records_df, patches), path)

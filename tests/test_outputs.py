@@ -90,3 +90,12 @@ def test_views_accept_parameterised_sql(spark, tables_001):
     assert n == t.actions.where(F.col("date") == "2026-03-05").count()
     counts = {r["view_name"]: r["row_count"] for r in views.view_row_counts(spark).collect()}
     assert counts == {"user_visit_action": t.actions.count(), "user_info": t.users.count()}
+
+
+def test_export_observes_counters_in_the_same_pass(spark, scratch, tables_001):
+    from sessionlens.plans import jobs
+    got = outputs.export_segment_and_count(spark, tables_001, 26, os.path.join(scratch, "seg"))
+    expected = jobs.session_counters(spark, tables_001, 26).first().asDict()
+    expected.pop("task_id")
+    assert got == expected
+    assert spark.read.parquet(os.path.join(scratch, "seg")).count() == expected["session_count"]
