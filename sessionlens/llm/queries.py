@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sessionlens.llm import packing, sequence_files, sharding, token_counts
+from sessionlens.llm import exact_dedup, near_dedup, neighbours, packing, sequence_files, sharding, token_counts, toxicity
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -37,3 +38,24 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens as read back from files of equal-length sequences."""
     return sequence_files.sequence_round_trip(documents(spark, folder), tokenizer_path())
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, which one stays of all that have its text; later documents are looked up among earlier."""
+    earlier, later = exact_dedup.halves(documents(spark, folder))
+    return exact_dedup.group_equal_texts(later, earlier)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their sequences of three words."""
+    return near_dedup.group_near_duplicates(documents(spark, folder), words=3, percent=85)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, learnt from the labelled documents that aren't held out."""
+    return toxicity.toxicity(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return neighbours.nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sessionlens.llm.storage import stored
 
 #: Equal texts share an atom, and an atom is never split. There are at most so many, whatever the input's size.
-ATOMS = 1 << 16
+ATOMS = 1 << 14
 #: Cells that number a shard's rows independently of each other.
 CELLS = 1 << 10
 
@@ -84,7 +84,7 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
                               F.crc32(text.cast("binary")).alias("text_crc32"),
                               F.pmod(F.xxhash64(text), F.lit(ATOMS)).cast("int").alias("atom")), "sizes")
     atoms = partition_atoms(rows.groupBy("atom").agg(F.sum("size").alias("size")), shards)
-    # At most ATOMS rows of two numbers, so the broadcast stays below 2 MB at any scale.
+    # At most ATOMS rows of two numbers, so the broadcast stays below 1 MB at any scale.
     dealt = (rows.join(F.broadcast(atoms), "atom")
              .withColumn("_cell", F.pmod(F.xxhash64("doc_id"), F.lit(CELLS))))
     earlier = Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
