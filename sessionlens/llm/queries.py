@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import exact_dedup, near_dedup, neighbours, packing, sequence_files, sharding, token_counts, toxicity
+from sessionlens.llm import exact_dedup, near_dedup, neighbours, packing, repeated_passages, sequence_files, sharding, token_counts, toxicity
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -59,3 +59,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return neighbours.nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that occur earlier."""
+    return repeated_passages.repeated_bytes(documents(spark, folder))
