@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import exact_dedup, near_dedup, neighbours, packing, repeated_passages, sequence_files, sharding, token_counts, toxicity
+from sessionlens.llm import (
+    exact_dedup,
+    merge_dropout,
+    near_dedup,
+    neighbours,
+    packing,
+    repeated_passages,
+    sequence_files,
+    sharding,
+    token_counts,
+    toxicity,
+)
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -64,3 +75,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes that occur earlier."""
     return repeated_passages.repeated_bytes(documents(spark, folder))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids with a tenth of the merges skipped."""
+    return merge_dropout.encode_documents(documents(spark, folder), tokenizer_path("piece_bpe_32k.model"))
