@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, as $ would also match before a final line break.
 # Load dates are exactly four-digit year, two-digit month and two-digit day.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Action times: date, a one- or two-digit hour, two-digit minute and second.
-ACTION_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
+ACTION_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
 
 # A base-10 integer item of an id list, after trimming.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -43,12 +44,6 @@ def parse_action_time(c: str | Column) -> Column:
     return F.when(c.rlike(ACTION_TIME_PATTERN), padded.try_cast("timestamp_ntz"))
 
 
-def epoch_seconds(ts: str | Column) -> Column:
-    """Whole seconds of a zoneless timestamp since 1970-01-01 00:00:00."""
-    ts = _col(ts)
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-
-
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end`` (zoneless, so no DST shifts)."""
     return F.timestamp_diff("SECOND", _col(start), _col(end))

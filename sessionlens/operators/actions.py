@@ -116,5 +116,5 @@ def actions_today_yesterday(actions: DataFrame, as_of=None) -> DataFrame:
     The default is ``current_date()``, evaluated once per query.
     """
     day = F.current_date() if as_of is None else F.lit(_as_date(as_of))
-    d = parse_date("date")
-    return actions.where((d == day) | (d == F.date_sub(day, 1)))
+    # A valid date has only this text, so the comparison reaches the scan.
+    return actions.where(F.col("date").isin(day.cast("string"), F.date_sub(day, 1).cast("string")))

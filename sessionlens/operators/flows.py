@@ -60,7 +60,7 @@ def _task_actions(actions: DataFrame, flows: DataFrame, flow_count: int) -> Data
     beyond that each task's range is expanded into its days and matched by
     an equi-join on the load date, which Spark can shuffle.
     """
-    rows = actions.where(F.col("session_id").isNotNull() & F.col("page_id").isNotNull()).select(
+    rows = actions.where("session_id IS NOT NULL AND user_id IS NOT NULL AND page_id IS NOT NULL").select(
         "session_id", "page_id", parse_date("date").alias("load_date"), parse_action_time("action_time").alias("ts"))
     ranges = flows.select("task_id", "start_date", "end_date")
     if flow_count <= MAX_FLOW_TASKS:

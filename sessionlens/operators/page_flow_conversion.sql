@@ -27,7 +27,7 @@ steps AS (
 task_actions AS (
     SELECT g.task_id, a.session_id, a.page_id, a.ts
     FROM good_flows g JOIN parsed_actions a ON a.load_date BETWEEN g.start_date AND g.end_date
-    WHERE a.session_id IS NOT NULL AND a.page_id IS NOT NULL
+    WHERE a.session_id IS NOT NULL AND a.user_id IS NOT NULL AND a.page_id IS NOT NULL
 ),
 jumps AS (
     SELECT task_id, page_id AS from_page,

@@ -19,13 +19,9 @@ from sessionlens.operators.segments import SegmentParams
 USED_KEYS = ["startDate", "endDate", "startAge", "endAge", "professionals", "cities", "sex", "keywords",
              "categoryIds"]
 
-_CORRUPT = "_corrupt_record"
 
-# Each used key is read as raw JSON text: arrays come back as compact JSON.
-_RAW_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in USED_KEYS]
-                           + [T.StructField(_CORRUPT, T.StringType())])
-
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "true"}
+def _objects(value_type: T.DataType) -> T.ArrayType:
+    return T.ArrayType(T.StructType([T.StructField(k, value_type) for k in USED_KEYS]))
 
 # Rejection reasons, in the order they are tested.
 REASONS = ["malformed_json", "not_array", "missing_date", "bad_date", "bad_age", "bad_category"]
@@ -45,13 +41,16 @@ def _is_int(c: Column, type_name: str) -> Column:
 def _decode_with_reason(tasks: DataFrame) -> DataFrame:
     text = F.col("task_param")
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    parsed = F.from_json(text, _RAW_SCHEMA, _JSON_OPTIONS)
-    df = tasks.select("task_id", text.alias("_text"), trimmed.alias("_trimmed"), parsed.alias("_p"))
+    # In brackets, one object is an array of one element; text after the object breaks or lengthens it.
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    df = tasks.select("task_id", text.alias("_text"), trimmed.alias("_trimmed"),
+                      F.from_json(listed, _objects(T.StringType())).alias("_any"),
+                      F.from_json(listed, _objects(T.ArrayType(T.StringType()))).alias("_lists"))
 
     is_object = (F.col("_text").isNotNull() & F.col("_trimmed").startswith("{") & F.col("_trimmed").endswith("}")
-                 & F.col("_p").isNotNull() & F.col(f"_p.{_CORRUPT}").isNull())
-    raw = {k: F.col(f"_p.{k}") for k in USED_KEYS}
-    arrays = {k: F.from_json(raw[k], T.ArrayType(T.StringType())) for k in USED_KEYS}
+                 & (F.coalesce(F.size("_any"), F.lit(0)) == 1))
+    raw = {k: F.get("_any", F.lit(0))[k] for k in USED_KEYS}
+    arrays = {k: F.get("_lists", F.lit(0))[k] for k in USED_KEYS}  # null where the value is no array
     not_array = F.lit(False)
     for k in USED_KEYS:
         not_array = not_array | (raw[k].isNotNull() & arrays[k].isNull())

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens import schemas
+from sessionlens.functions.parsing import parse_date
 from sessionlens.operators import actions as act
 from sessionlens.operators import records, sessions, tasks as task_ops
 from sessionlens.plans import all_tasks, report
 from sessionlens.sources import tables
-from sessionlens.sources.files import write_replacing, write_replacing_partitions
+from sessionlens.sources.files import partition_path, write_replacing, write_replacing_partitions
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -45,7 +46,8 @@ def ingest_action_files(spark: SparkSession, raw_path: str, table_path: str, qua
 
     The raw files are read with the declared twelve-column schema.  Typed rows
     go to ``table_path`` partitioned by date; reloading a date replaces that
-    date's rows and leaves other dates alone.  Rejected rows keep their raw
+    date's rows, also by none if all its new rows are unusable, and leaves
+    other dates alone.  Rejected rows keep their raw
     values and a reason and go to ``quarantine_path`` under ``load_id``;
     reloading the same load replaces its quarantine.  The raw files are
     scanned once per output.
@@ -53,6 +55,11 @@ def ingest_action_files(spark: SparkSession, raw_path: str, table_path: str, qua
     raw = tables.scan_actions(spark, raw_path)
     good, bad = act.split_actions(raw)
     write_replacing_partitions(good, table_path, ["date"])
+    loaded = bad.select(parse_date("date").alias("date")).where("date IS NOT NULL").distinct()
+    for row in loaded.join(good.select("date").distinct(), "date", "left_anti").collect():  # days, not rows
+        day = partition_path(table_path, "date", row["date"])
+        if _exists(spark, day):
+            write_replacing(good.drop("date").limit(0), day)
     write_replacing_partitions(bad.withColumn("load_id", F.lit(load_id)), quarantine_path, ["load_id"])
 
 
@@ -95,8 +102,9 @@ def run_all_tasks(spark: SparkSession, actions: DataFrame, users: DataFrame, tas
 
 
 def read_all_task_results(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The stored report rows, one per task, in report column order."""
-    df = spark.read.parquet(os.path.join(out_dir, "results"))
+    """The stored report rows, one per task, in report column order; tasks that the last run rejected have none."""
+    rejected = spark.read.parquet(os.path.join(out_dir, "rejected")).select("task_id")
+    df = spark.read.parquet(os.path.join(out_dir, "results")).join(rejected, "task_id", "left_anti")
     return df.select(F.col("task_id").cast("bigint"), *all_tasks.REPORT_COLUMNS[1:])
 
 
@@ -104,7 +112,7 @@ def export_segment(spark: SparkSession, tables_dir: str, task_id, base_path: str
     """Write one task's selected sessions to its own folder under ``base_path``, replacing earlier output for it."""
     t = tables.Tables(spark, tables_dir)
     rows = report.segment_sessions(t.actions, t.users, t.tasks, task_id)
-    write_replacing_partitions(rows, base_path, ["task_id"])
+    write_replacing(rows.drop("task_id"), partition_path(base_path, "task_id", int(task_id)))
     return rows
 
 
@@ -120,7 +128,8 @@ def export_segment_and_count(spark: SparkSession, tables_dir: str, task_id, base
     t = tables.Tables(spark, tables_dir)
     rows = report.segment_sessions(t.actions, t.users, t.tasks, task_id)
     observation = Observation("segment_counters")
-    write_replacing_partitions(rows.observe(observation, *counter_aggs()), base_path, ["task_id"])
+    write_replacing(rows.observe(observation, *counter_aggs()).drop("task_id"),
+                    partition_path(base_path, "task_id", int(task_id)))
     return dict(observation.get)
 
 

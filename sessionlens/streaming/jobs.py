@@ -51,7 +51,9 @@ def _run(query_builder, checkpoint: str, available_now: bool, timeout_s: float |
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     q = writer.start()
     if available_now:
-        q.awaitTermination(timeout_s)
+        if q.awaitTermination(timeout_s) is False:
+            q.stop()
+            raise TimeoutError(f"the stream has not read all files after {timeout_s} s; a rerun continues it")
     return q
 
 
@@ -80,7 +82,7 @@ def ingest_stream(spark: SparkSession, source: StreamSource, table_path: str, qu
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     """The typed action table written by ``ingest_stream``."""
-    return spark.read.parquet(table_path).select(*schemas.CLEAN_ACTION_COLUMNS)
+    return spark.read.schema(schemas.CLEAN_ACTION_SCHEMA).parquet(table_path).select(*schemas.CLEAN_ACTION_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:

@@ -14,7 +14,7 @@ def _brute_force(rows, start, end, flow):
     by_session = {}
     visits = 0
     for r in rows:
-        if r["date"] < start or r["date"] > end or r["session_id"] is None:
+        if r["date"] < start or r["date"] > end or r["session_id"] is None or r["user_id"] is None:
             continue
         if r["page_id"] == flow[0]:
             visits += 1
@@ -52,6 +52,7 @@ def test_matches_brute_force_across_hours_and_dates(spark):
             rows.append({"session_id": f"s{s}", "user_id": s, "page_id": page, "date": date,
                          "action_time": text, "_ts": t})
     rows.append({"session_id": None, "user_id": 1, "page_id": 1, "date": "2026-03-02", "action_time": "x", "_ts": t0})
+    rows.append({"session_id": "s1", "user_id": None, "page_id": 1, "date": "2026-03-02", "action_time": "x", "_ts": t0})
     flow = [1, 2, 3, 2]
     params = [(1, json.dumps({"startDate": ["2026-03-01"], "endDate": ["2026-03-02"], "targetPageFlow": ["1,2,3,2"]})),
               (2, json.dumps({"startDate": ["2026-03-02"], "endDate": ["2026-03-02"], "targetPageFlow": ["1,2,3,2"]})),

@@ -99,3 +99,33 @@ def test_export_observes_counters_in_the_same_pass(spark, scratch, tables_001):
     expected.pop("task_id")
     assert got == expected
     assert spark.read.parquet(os.path.join(scratch, "seg")).count() == expected["session_count"]
+
+
+def test_reloading_a_date_with_only_unusable_rows_clears_it(spark, scratch):
+    table, quarantine = os.path.join(scratch, "actions"), os.path.join(scratch, "quarantine")
+    for name, rows in (("a", [act("s1", 1, "2026-03-01 1:00:00"), act("s1", 1, "2026-03-02 1:00:00")]),
+                       ("b", [act("s1", None, "2026-03-01 1:00:00")])):
+        actions_df(spark, rows).write.parquet(os.path.join(scratch, name))
+        outputs.ingest_action_files(spark, os.path.join(scratch, name), table, quarantine, name)
+    assert [str(r["date"]) for r in outputs.read_action_table(spark, table).collect()] == ["2026-03-02"]
+
+
+def test_a_task_that_became_invalid_has_no_result(spark, scratch):
+    a = actions_df(spark, [act("s1", 1, "2026-03-01 1:00:00")])
+    users = users_df(spark, [(1, 20, "a", "b", "c")])
+    good = '{"startDate": ["2026-03-01"], "endDate": ["2026-03-01"]}'
+    for second in (good, "{}"):
+        outputs.run_all_tasks(spark, a, users, tasks_df(spark, [(1, good), (2, second)]), scratch)
+    assert [r["task_id"] for r in outputs.read_all_task_results(spark, scratch).collect()] == [1]
+
+
+def test_exporting_an_empty_segment_replaces_the_earlier_one(spark, scratch):
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "segments")
+    users_df(spark, [(1, 20, "a", "b", "c")]).write.parquet(f"{tables}/user_profiles.parquet")
+    actions_df(spark, [act("s1", 1, "2026-03-01 1:00:00")]).write.parquet(f"{tables}/visit_actions.parquet")
+    for day, left in (("2026-03-01", 1), ("2026-03-09", 0)):
+        task = f'{{"startDate": ["{day}"], "endDate": ["{day}"]}}'
+        tasks_df(spark, [(5, task)]).write.mode("overwrite").parquet(f"{tables}/analysis_tasks.parquet")
+        spark.catalog.clearCache()
+        outputs.export_segment(spark, tables, 5, out)
+        assert spark.read.parquet(out).count() == left

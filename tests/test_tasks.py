@@ -27,6 +27,11 @@ TASKS = [
     (15, '{"startDate": ["2026-02-30"], "endDate": ["2026-03-31"]}'),
     (16, '{"startDate": ["2026-03-20"], "endDate": ["2026-03-10"]}'),
     (17, '{"startDate": [""], "endDate": ["2026-03-31"]}'),
+    (18, '{"startDate": "[\\"2026-03-01\\"]", "endDate": ["2026-03-31"]}'),
+    (19, '{"startDate": ["2026-03-01"], "endDate": ["2026-03-31"]} junk }'),
+    (20, '{"startDate": ["2026-03-01"], "endDate": ["2026-03-31"]}{"sex": ["male"]}'),
+    (21, '{"startDate": ["2026-03-01"], "endDate": ["2026-03-31"]}, {"sex": ["male"]}'),
+    (22, '{"startDate": ["2026-03-01\\n"], "endDate": ["2026-03-31"]}'),
 ]
 
 
@@ -67,7 +72,8 @@ def test_reasons(spark):
     reasons = {r["task_id"]: r["reason"] for r in validate_tasks(tasks_df(spark, TASKS)).collect()}
     assert reasons == {6: "malformed_json", 7: "not_array", 8: "missing_date", 9: "bad_age", 10: "bad_date",
                        11: "malformed_json", 12: "malformed_json", 13: "bad_category", 14: "malformed_json",
-                       15: "bad_date", 17: "missing_date"}
+                       15: "bad_date", 17: "missing_date", 18: "not_array", 19: "malformed_json",
+                       20: "malformed_json", 21: "malformed_json", 22: "bad_date"}
 
 
 def test_load_task_errors(spark):
