@@ -21,7 +21,8 @@ from sessionlens.llm.words import mix, shingle_sets, text_blocks
 
 #: MinHash bands and samples in each: sets 80 % alike share no band once in 17,000 times, 85 % alike once in 3 million.
 BANDS, ROWS = 32, 6
-SKETCH_BITS = 512
+#: An odd sketch folds one sample of each of 2^11 ranges of hashes into this many bits: nearly all of a short text's set.
+SKETCH_BITS, RANGE_BITS = 1024, 11
 
 _ODD = np.random.default_rng(4).integers(1, 1 << 32, (2, BANDS * ROWS), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
@@ -36,18 +37,25 @@ def sketch(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
     samples = np.stack([np.minimum.reduceat(short * a + b, starts) for a, b in _ODD.T], axis=1).astype(np.uint64)
     numbered = mix(samples + (np.arange(BANDS * ROWS, dtype=np.uint64) << np.uint64(32)))
     keys = mix(numbered.reshape(-1, BANDS, ROWS).sum(axis=2, dtype=np.uint64))
-    bit = (numbered % np.uint64(SKETCH_BITS)).astype(np.int64) + np.arange(len(sizes))[:, None] * SKETCH_BITS
-    parity = np.bincount(bit.ravel(), minlength=len(sizes) * SKETCH_BITS) & 1
+    sets, ranges = np.repeat(np.arange(len(sizes)), sizes), shingles >> np.uint64(64 - RANGE_BITS)
+    least = np.ones(len(shingles), bool)  # sets ascend, so the first hash of each range is its minimum
+    least[1:] = (ranges[1:] != ranges[:-1]) | (sets[1:] != sets[:-1])
+    bit = (mix(shingles[least]) % np.uint64(SKETCH_BITS)).astype(np.int64) + sets[least] * SKETCH_BITS
+    parity = np.bincount(bit, minlength=len(sizes) * SKETCH_BITS) & 1
     odd = np.packbits(parity.astype(np.uint8).reshape(len(sizes), SKETCH_BITS), axis=1)
     return digests.view(np.int64), keys.view(np.int64), odd.view(np.int64)
 
 
-def most_differing_bits(percent: int) -> int:
-    """Bits in which the sketches of sets at least ``percent`` alike differ at most, but for one pair in millions."""
-    n, p = BANDS * ROWS, 1 - percent / 100
-    samples = n * p + 5 * math.sqrt(n * p * (1 - p))
-    bits = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * samples))
-    return math.ceil(bits + 3 * math.sqrt(bits))
+def most_differing_bits(size: Column, percent: int) -> Column:
+    """Bits in which sketches of two sets ``percent`` alike, the larger of ``size``, differ at most but for one pair in millions."""
+    ranges, apart = 1 << RANGE_BITS, 1 - percent / 100
+    union = 2 * size / (2 - apart)
+    filled = ranges * (1 - F.exp(-union / ranges))
+    also = 1 - F.exp(-size / ranges)  # how often both sets have a sample where they differ
+    spread = filled * apart * ((1 - apart) * (1 - filled / union) * (1 + also) ** 2 + also * (1 - also))
+    samples = filled * apart * (1 + also) + 5 * F.sqrt(spread) + 1
+    bits = SKETCH_BITS / 2 * (1 - F.exp(samples * math.log(1 - 2 / SKETCH_BITS)))
+    return F.ceil(F.least(samples, bits + 3 * F.sqrt(bits)))
 
 
 def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
@@ -58,7 +66,7 @@ def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
                 shingles, sizes = shingle_sets(data, bounds, words)
                 some = sizes > 0
                 n = len(sizes)
-                digests, keys, odd = np.zeros((n, 2), np.int64), np.zeros((0, BANDS), np.int64), np.zeros((n, 8), np.int64)
+                digests, keys, odd = np.zeros((n, 2), np.int64), np.zeros((0, BANDS), np.int64), np.zeros((n, SKETCH_BITS // 64), np.int64)
                 if some.any():
                     digests[some], keys, odd[some] = sketch(shingles, sizes[some])
                 bands = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(some) * BANDS)), pa.int32()), pa.array(keys.ravel()))
@@ -84,11 +92,12 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, shingles array<bigint>")
 
 
-def alike(a: Column, b: Column, percent: int) -> Column:
-    """Whether two odd sketches leave it open that their sets are ``percent`` alike."""
-    differing = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(1, SKETCH_BITS // 64)),
-                    F.bit_count(a[0].bitwiseXOR(b[0])))
-    return differing <= most_differing_bits(percent)
+def likely(percent: int) -> Column:
+    """Whether sizes (n_a, n_b) and odd sketches (odd_a, odd_b) leave it open that two sets are ``percent`` alike."""
+    differing = sum((F.bit_count(F.col("odd_a")[i].bitwiseXOR(F.col("odd_b")[i])) for i in range(1, SKETCH_BITS // 64)),
+                    F.bit_count(F.col("odd_a")[0].bitwiseXOR(F.col("odd_b")[0])))
+    return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            & (differing <= F.greatest("most_a", "most_b")))
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -115,7 +124,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Documents with equal sets are one node. In each band bucket all nodes are
     compared with the smallest one first. Only nodes that this leaves outside
     its component are then compared with the others in the bucket, so a large
-    group of copies costs one comparison a member and no link is lost.
+    group of copies costs one comparison a member and no link is lost. A pair
+    that shares several buckets is taken from the smallest one only.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = stored(sketch_documents(docs, words), "sketches")
@@ -126,16 +136,14 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     postings = nodes.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
     leaders = postings.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
     postings = stored(postings.join(leaders, "bucket").select("bucket", "node", "leader"), "buckets")
-    traits = nodes.select(F.col("doc_id").alias("node"), "n_shingles", "odd")
+    traits = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "odd", "bands",
+                          most_differing_bits(F.col("n_shingles"), percent).alias("most"))
 
     def with_traits(table: DataFrame, key: str) -> DataFrame:
-        named = traits.select(F.col("node").alias(key), F.col("n_shingles").alias(f"n_{key}"), F.col("odd").alias(f"odd_{key}"))
-        return table.join(named, key)
+        return table.join(traits.select(F.col("node").alias(key), *(F.col(c).alias(f"{c}_{key}") for c in ("n", "odd", "most", "bands"))), key)
 
-    likely = (alike(F.col("odd_a"), F.col("odd_b"), percent)
-              & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
     pairs = postings.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(confirm(with_traits(with_traits(pairs, "a"), "b").where(likely).select("a", "b"),
+    links = stored(confirm(with_traits(with_traits(pairs, "a"), "b").where(likely(percent)).select("a", "b"),
                            docs, words, percent), "near-links")
 
     found = connected_components(links)
@@ -147,8 +155,9 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     others = (member.join(outside.select("bucket").distinct(), "bucket", "left_semi")
               .select("bucket", F.col("node").alias("b"), F.col("part").alias("part_b"), F.col("first")))
     missed = (with_traits(outside, "a").join(with_traits(others, "b"), "bucket")
-              .where(F.col("part_a") != F.col("part_b")).where(likely)
-              .where((F.col("part_b") == F.col("first")) | (F.col("a") < F.col("b"))).select("a", "b"))
+              .where(F.col("part_a") != F.col("part_b")).where(likely(percent))
+              .where((F.col("part_b") == F.col("first")) | (F.col("a") < F.col("b")))
+              .where(F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("bucket")).select("a", "b"))
     links = links.unionAll(confirm(missed, docs, words, percent))
 
     found = connected_components(links)
