@@ -21,8 +21,8 @@ from sessionlens.llm.words import mix, shingle_sets, text_blocks
 
 #: MinHash bands and samples in each: sets 80 % alike share no band once in 17,000 times, 85 % alike once in 3 million.
 BANDS, ROWS = 32, 6
-#: An odd sketch folds one sample of each of 2^11 ranges of hashes into this many bits: nearly all of a short text's set.
-SKETCH_BITS, RANGE_BITS = 1024, 11
+#: An odd sketch folds one sample of each of 2^12 ranges of hashes into this many bits: nearly all of a short text's set.
+SKETCH_BITS, RANGE_BITS = 1024, 12
 
 _ODD = np.random.default_rng(4).integers(1, 1 << 32, (2, BANDS * ROWS), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
