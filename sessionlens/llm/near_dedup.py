@@ -122,10 +122,12 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     be unique; rows without one are returned, linked with nothing and kept.
 
     Documents with equal sets are one node. In each band bucket all nodes are
-    compared with the smallest one first. Only nodes that this leaves outside
-    its component are then compared with the others in the bucket, so a large
-    group of copies costs one comparison a member and no link is lost. A pair
-    that shares several buckets is taken from the smallest one only.
+    compared first with a leader, the one that meets most others over all its
+    buckets: of a family of edited copies, that is one near the original. Only
+    nodes that this leaves outside its component are then compared with the
+    others in the bucket, so a large group of copies costs one comparison a
+    member and no link is lost. A pair that shares several buckets is taken
+    from the smallest one only.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = stored(sketch_documents(docs, words), "sketches")
@@ -134,7 +136,10 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     nodes = usable.join(classes.select("node"), usable.doc_id == F.col("node"), "left_semi")
 
     postings = nodes.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
-    leaders = postings.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    shared = postings.groupBy("bucket").agg((F.count("*") - 1).alias("others")).where("others > 0")
+    postings = stored(postings.join(shared, "bucket"), "shared-buckets")
+    met = postings.groupBy("node").agg(F.sum("others").alias("met"))
+    leaders = postings.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("leader"))
     postings = stored(postings.join(leaders, "bucket").select("bucket", "node", "leader"), "buckets")
     traits = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "odd", "bands",
                           most_differing_bits(F.col("n_shingles"), percent).alias("most"))
@@ -142,7 +147,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     def with_traits(table: DataFrame, key: str) -> DataFrame:
         return table.join(traits.select(F.col("node").alias(key), *(F.col(c).alias(f"{c}_{key}") for c in ("n", "odd", "most", "bands"))), key)
 
-    pairs = postings.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = (postings.where("node != leader")
+             .select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct())
     links = stored(confirm(with_traits(with_traits(pairs, "a"), "b").where(likely(percent)).select("a", "b"),
                            docs, words, percent), "near-links")
 
