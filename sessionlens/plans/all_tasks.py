@@ -11,21 +11,22 @@ log up once per task, the plan:
    smaller shuffle on ``session_id``);
 3. joins each candidate owner of the session (its daily owners, nearly
    always a single user) to that user's profile rows;
-4. pairs every such row with the tasks whose range touches the session,
-   through a broadcast of the size-checked task table, and merges the
-   in-range partials with array functions, so the per-task fan-out stays in
-   the task that produced it and is never shuffled;
-5. keeps the rows whose candidate is the task's owner and which pass the
-   task's filters, and counts them per task (partial aggregation: one small
-   row per task and partition crosses the network).
-
-Above ``MAX_BROADCAST_TASKS`` the tasks are processed in slices of that size
-over a checkpointed copy of the step 3 output, so no broadcast grows with
-the task table.
+4. pairs every such row with the distinct load-date ranges of the tasks that
+   touch the session, by an equi-join on the first of its load dates in the
+   range, and merges the in-range partials with array functions.  Tasks with
+   the same range share this work;
+5. keeps the rows whose candidate is the truncated session's owner, joins the
+   tasks by their range, applies their filters and counts per task.
+
+The joins carry no hints: Spark broadcasts ranges and tasks while they are
+small and shuffles them otherwise, so the plan is the same for any number of
+tasks.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,28 +39,23 @@ from sessionlens.operators.stats import (
     COUNTER_COLUMNS, bucket_counts_long, counter_aggs, counters_by_task, session_ratios,
 )
 from sessionlens.operators.tasks import valid_tasks
-from sessionlens.sources.checkpoints import checkpoint_root
-
-# Largest number of tasks broadcast to the executors in one pass.
-MAX_BROADCAST_TASKS = 2000
 
 TASK_PARAM_COLUMNS = ["start_date", "end_date", "start_age", "end_age", "professionals", "cities", "sexes",
                       "keywords", "category_ids"]
 
+# Stands for the days of an empty log.
+EPOCH = dt.date(1970, 1, 1)
+
 _DAY_FIELDS = ["load_date", "owner", "end_time", "step_length", "search_keywords", "click_category_ids"]
 
 
-def session_days(actions: DataFrame, start_date=None, end_date=None, keywords: bool = True,
-                 categories: bool = True) -> DataFrame:
+def session_days(actions: DataFrame, keywords: bool = True, categories: bool = True) -> DataFrame:
     """Mergeable partials per (session, valid load date).
 
-    With a date span, actions filed outside it are skipped at the scan.
     Rows whose load date does not parse never belong to any task.  Keyword
     or category sets that no task filters on are not collected (they are
     the costly part of the aggregate) and come out empty.
     """
-    if start_date is not None and end_date is not None:
-        actions = actions.where(load_date_in_range(start_date, end_date))
     rows = session_actions(actions, parse_date("date").alias("load_date")).where(F.col("load_date").isNotNull())
     days = rows.groupBy("session_id", "load_date").agg(*session_partial_aggs(keywords, categories))
     return empty_sets(days).select("session_id", "load_date", *_DAY_FIELDS[1:])
@@ -108,115 +104,111 @@ def candidate_profiles(days: DataFrame, users: DataFrame, narrow: bool = False)
     return sessions.drop("candidates").join(pairs.join(profiles, "candidate", "inner"), "session_id", "inner")
 
 
-def _overlaps() -> Column:
-    """The session's load-date span overlaps the task's range."""
-    return (F.col("first_date") <= F.col("end_date")) & (F.col("last_date") >= F.col("start_date"))
+def range_days(tasks: DataFrame, first, last) -> DataFrame:
+    """One row per distinct task range and day in it, from ``first`` to ``last``, the days the log has.
+
+    Cutting the ranges to the log keeps one that ends in the year 9999 small.
+    """
+    days = F.sequence(F.greatest("start_date", F.lit(first)), F.least("end_date", F.lit(last)))
+    return (tasks.where((F.col("start_date") <= F.col("end_date")) & (F.col("start_date") <= F.lit(last))
+                        & (F.col("end_date") >= F.lit(first)))
+            .select("start_date", "end_date").distinct().select("*", F.explode(days).alias("range_day")))
+
+
+def _pair_with_ranges(candidates: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Pair session rows with the task ranges that hold at least one of the session's load dates, once each."""
+    dates = candidates.withColumn("_dates", F.array_sort(F.transform("days", lambda d: d["load_date"])))
+    entries = F.transform("_dates", lambda d, i: F.struct(
+        d.alias("entry_day"), F.when(i > 0, F.get("_dates", i - 1)).alias("day_before")))
+    first_in_range = F.col("day_before").isNull() | (F.col("day_before") < F.col("start_date"))
+    return (dates.select("*", F.inline(entries)).drop("_dates")
+            .join(ranges, (F.col("entry_day") == F.col("range_day")) & first_in_range))
 
 
 def _merged_session(rows: DataFrame) -> DataFrame:
-    """Per (task, candidate row): the session truncated to the task's range, owner first.
+    """Per (range, candidate row): the session truncated to the range, kept where the candidate is its owner.
 
     A session whose load dates all lie in the range keeps its whole-session
-    values; one whose span misses the range gets nulls; only a session
-    crossing a range edge has its in-range daily partials merged.  Each value
-    decides this with two date comparisons first, because Catalyst may move
-    these expressions into the join condition ahead of the span test.
+    values; only one that crosses a range edge has its in-range daily
+    partials merged.
     """
     inside = (F.col("first_date") >= F.col("start_date")) & (F.col("last_date") <= F.col("end_date"))
     kept = F.filter("days", lambda d: d["load_date"].between(F.col("start_date"), F.col("end_date")))
 
     def pick(whole: str, merged: Column) -> Column:
-        return F.when(inside, F.col(whole)).when(~_overlaps(), F.lit(None)).otherwise(merged)
-
-    owner = pick("all_owner", F.array_min(F.transform(kept, lambda d: d["owner"])))
-    end = pick("all_end_time", F.array_max(F.transform(kept, lambda d: d["end_time"])))
-    steps = pick("all_step_length", F.aggregate(kept, F.lit(0).cast("bigint"), lambda acc, d: acc + d["step_length"]))
-    keywords = pick("all_search_keywords",
-                    F.array_sort(F.array_distinct(F.flatten(F.transform(kept, lambda d: d["search_keywords"])))))
-    categories = pick("all_click_category_ids",
-                      F.array_sort(F.array_distinct(F.flatten(F.transform(kept, lambda d: d["click_category_ids"])))))
-    staged = rows.select(
-        "task_id", *[F.col(c).alias(f"t_{c}") for c in TASK_PARAM_COLUMNS[2:]],
-        "session_id", "candidate", owner.alias("owner"), end.alias("end_time"), steps.alias("step_length"),
-        keywords.alias("search_keywords"), categories.alias("click_category_ids"),
-        "age", "professional", "city", "sex")
-    start = F.col("owner.ts")
-    out = staged.select(
-        "task_id", *[f"t_{c}" for c in TASK_PARAM_COLUMNS[2:]],
-        "session_id", "candidate", F.col("owner.user_id").alias("user_id"),
-        "search_keywords", "click_category_ids", start.alias("start_time"), "end_time",
-        seconds_between(start, F.col("end_time")).alias("visit_length"), "step_length",
+        return F.when(inside, F.col(whole)).otherwise(merged).alias(whole.removeprefix("all_"))
+
+    def union(field: str) -> Column:
+        return F.array_sort(F.array_distinct(F.flatten(F.transform(kept, lambda d: d[field]))))
+
+    merged = rows.select(
+        "start_date", "end_date", "session_id", "candidate",
+        pick("all_owner", F.array_min(F.transform(kept, lambda d: d["owner"]))),
+        pick("all_end_time", F.array_max(F.transform(kept, lambda d: d["end_time"]))),
+        pick("all_step_length", F.aggregate(kept, F.lit(0).cast("bigint"), lambda acc, d: acc + d["step_length"])),
+        pick("all_search_keywords", union("search_keywords")),
+        pick("all_click_category_ids", union("click_category_ids")),
         "age", "professional", "city", "sex")
-    return out.where(F.col("candidate") == F.col("user_id")).drop("candidate")
-
-
-def _pair_with_tasks(candidates: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Pair session rows with the tasks whose range holds at least one of the session's load dates.
-
-    The span test on two dates is cheap and comes first; the exact test
-    over the daily partials only runs for spans that overlap.
-    """
-    touches = F.exists("days", lambda d: d["load_date"].between(F.col("start_date"), F.col("end_date")))
-    return candidates.join(F.broadcast(tasks), _overlaps() & touches, "inner")
+    return merged.where(F.col("candidate") == F.col("owner.user_id"))
 
 
-def _selected(candidates: DataFrame, tasks: DataFrame) -> DataFrame:
-    merged = _merged_session(_pair_with_tasks(candidates, tasks))
-    return merged.where(segment_predicate_columns("t_")).drop(*[f"t_{c}" for c in TASK_PARAM_COLUMNS[2:]])
+def _selected(sessions: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The truncated sessions each task's filters keep, tagged with the task."""
+    tasks = tasks.select("task_id", "start_date", "end_date", *[F.col(c).alias(f"t_{c}") for c in TASK_PARAM_COLUMNS[2:]])
+    start = F.col("owner.ts")
+    return (sessions.join(tasks, ["start_date", "end_date"]).where(segment_predicate_columns("t_")).select(
+        "task_id", "session_id", F.col("owner.user_id").alias("user_id"), "search_keywords", "click_category_ids",
+        start.alias("start_time"), "end_time", seconds_between(start, F.col("end_time")).alias("visit_length"),
+        "step_length", "age", "professional", "city", "sex"))
 
 
 class AllTasksPlan:
     """Shared pieces of the all-task reports over one action log, profile and task table."""
 
     def __init__(self, actions: DataFrame | None, users: DataFrame, tasks: DataFrame,
-                 max_broadcast_tasks: int = MAX_BROADCAST_TASKS, days: DataFrame | None = None,
-                 narrow_profile_join: bool = False):
+                 days: DataFrame | None = None, narrow_profile_join: bool = False):
         """``days`` may be given instead of ``actions``: per (session, load date) partials as ``session_days`` makes.
 
         ``narrow_profile_join`` selects the join of ``candidate_profiles`` meant
         for profile tables too large to broadcast.
         """
         self.narrow_profile_join = narrow_profile_join
-        self.spark = users.sparkSession
         self.given_days = days
         self.tasks = valid_tasks(tasks).select("task_id", *TASK_PARAM_COLUMNS)
         ordered = F.col("start_date") <= F.col("end_date")
         stats = self.tasks.agg(
-            F.count(F.lit(1)).alias("n"),
             F.min(F.when(ordered, F.col("start_date"))).alias("lo"),
             F.max(F.when(ordered, F.col("end_date"))).alias("hi"),
             F.count_if(F.col("keywords").isNotNull()).alias("with_keywords"),
             F.count_if(F.col("category_ids").isNotNull()).alias("with_categories")).first()
-        self.task_count = stats["n"]
         self.needs_keywords = stats["with_keywords"] > 0
         self.needs_categories = stats["with_categories"] > 0
-        self.max_broadcast_tasks = max_broadcast_tasks
         self.span = (stats["lo"], stats["hi"]) if stats["lo"] is not None else None
         self.actions = actions
         self.users = users
 
+    def actions_in_span(self) -> DataFrame:
+        """Actions filed on a day that some task's range may hold."""
+        return self.actions.where(load_date_in_range(*self.span) if self.span else F.lit(False))
+
     def days(self) -> DataFrame:
         if self.given_days is not None:
             return self.given_days
-        sets = {"keywords": self.needs_keywords, "categories": self.needs_categories}
-        if self.span is None:
-            return session_days(self.actions.where(F.lit(False)), **sets)
-        return session_days(self.actions, *self.span, **sets)
+        return session_days(self.actions_in_span(), keywords=self.needs_keywords, categories=self.needs_categories)
+
+    def ranges(self) -> DataFrame:
+        """The tasks' ranges by day, cut to the days of the log; finding those reads only its date column."""
+        dates = (self.given_days if self.given_days is not None
+                 else self.actions_in_span().select(parse_date("date").alias("load_date")))
+        first, last = dates.agg(F.min("load_date"), F.max("load_date")).first()
+        if first is None:
+            first = last = EPOCH
+        return range_days(self.tasks, first, last)
 
     def selected_rows(self) -> DataFrame:
         """Every (task, session row) a valid task selects, with the truncated session's columns."""
         candidates = candidate_profiles(self.days(), self.users, self.narrow_profile_join)
-        if self.task_count <= self.max_broadcast_tasks:
-            return _selected(candidates, self.tasks)
-        checkpoint_root(self.spark)
-        candidates = candidates.checkpoint(eager=True)
-        ids = [r["task_id"] for r in self.tasks.select("task_id").orderBy("task_id").collect()]
-        out = None
-        for i in range(0, len(ids), self.max_broadcast_tasks):
-            lo, hi = ids[i], ids[min(i + self.max_broadcast_tasks, len(ids)) - 1]
-            part = _selected(candidates, self.tasks.where(F.col("task_id").between(lo, hi)))
-            out = part if out is None else out.unionByName(part)
-        return out
+        return _selected(_merged_session(_pair_with_ranges(candidates, self.ranges())), self.tasks)
 
     def counters(self) -> DataFrame:
         """Counters per valid task; tasks selecting nothing get zeros."""

@@ -288,7 +288,7 @@ def top_categories(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
 def top_categories_by_task(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     t = Tables(spark, tables_dir)
     plan = all_tasks.AllTasksPlan(t.actions, t.users, t.tasks)
-    return categories.top_categories_by_task(plan.selected_rows(), plan.tasks, t.actions, k)
+    return categories.top_categories_by_task(plan.selected_rows(), plan.tasks, plan.actions_in_span(), k)
 
 
 def page_flow_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def test_all_task_report_plan(spark, tables_01):
     text = _formatted(jobs.session_report_all_tasks(spark, tables_01))
     assert "EvalPython" not in text
     assert _action_scans(text) == 1
-    assert "BroadcastNestedLoopJoin" in text
+    assert "NestedLoopJoin" not in text
     # Actions reach the first shuffle partially aggregated per (session, load date).
     assert re.search(r"partial_collect_set\(keyword", text)
     assert "CartesianProduct" not in text
@@ -49,3 +49,8 @@ def test_scans_read_only_needed_columns(spark, tables_01):
     text = _formatted(jobs.session_step_length(spark, tables_01))
     read = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
     assert "search_keyword" not in read and "order_category_ids" not in read
+
+
+def test_category_report_prunes_both_scans_by_date(spark, tables_01):
+    text = _formatted(jobs.top_categories_by_task(spark, tables_01))
+    assert len(re.findall(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(date,", text)) == _action_scans(text)

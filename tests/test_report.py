@@ -5,7 +5,6 @@ from helpers import tasks_df, users_df, actions_df
 from test_sessions import EDGE_ACTIONS, EDGE_USERS
 
 from sessionlens.functions.buckets import count_columns
-from sessionlens.operators.stats import session_ratios
 from sessionlens.plans import all_tasks, report
 
 BASE = {"startDate": ["2018-10-13"], "endDate": ["2018-10-14"]}
@@ -60,12 +59,16 @@ def test_all_tasks_equals_single_task(edge):
         assert together[i + 1] == alone
 
 
-def test_all_tasks_slices_match_broadcast(edge):
-    actions, users, tasks = edge
-    plan = all_tasks.AllTasksPlan(actions, users, tasks, max_broadcast_tasks=2)
-    sliced = sorted(session_ratios(plan.counters()).collect())
-    whole = sorted(all_tasks.session_report_all_tasks(actions, users, tasks).collect())
-    assert sliced == whole
+def test_thousands_of_tasks_take_the_same_plan(spark, edge):
+    actions, users, _ = edge
+    ranges = [BASE, {**BASE, "endDate": ["9999-12-31"]}, {**BASE, "startDate": ["0001-01-01"]}]
+    n = len(CASES)
+    many = tasks_df(spark, [(i, json.dumps({**ranges[i // n % 3], **CASES[i % n][0]})) for i in range(4000)])
+    got = {r["task_id"]: r["session_count"] for r in all_tasks.session_report_all_tasks(actions, users, many).collect()}
+    assert len(got) == 4000
+    assert all(got[i] == CASES[i % n][1] for i in range(4000) if i // n % 3 == 0)
+    for i in (n, 2 * n):  # the open ranges, without other filters
+        assert got[i] == report.session_count(actions, users, many, i).first()["session_count"]
 
 
 def test_membership_rows_match_counts(edge):
