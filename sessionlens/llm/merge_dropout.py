@@ -3,15 +3,20 @@
 A BPE model joins neighbouring pieces in the order of their scores. With merge
 dropout, each candidate is skipped with a given probability, so that a word is
 cut in different ways and a language model learns its parts. Here a keyed hash
-decides: the same seed gives the same pieces again on any machine.
+decides, anew at every place of every document: the same seed gives the same
+pieces again on any machine.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
+import math
 import re
+import struct
 import zlib
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -26,8 +31,10 @@ SPACE = "▁"
 #: Pieces never reach across the start of a run of spaces or a line break.
 UNITS = re.compile("\n| +[^ \n]*|[^ \n]+")
 
-#: Characters up to which a unit is common enough to be cut in several ways under one seed.
-SHORT = 6
+#: Random numbers that are drawn at a time.
+DRAWS = 4096
+#: Units of so many characters are not remembered.
+LONG = 64
 
 
 class PieceModel:
@@ -51,28 +58,72 @@ class PieceModel:
         return b"".join(map(self.bytes.__getitem__, ids.tolist()))[1:].decode()
 
 
+def skipped_merges(key: bytes, dropout: float) -> Iterator[float]:
+    """Numbers, ascending, of the merges to skip among all that a text's encoding comes to; endless."""
+    limit = round(dropout * 65536)
+    if not limit:
+        yield from itertools.repeat(math.inf)
+    for first in itertools.count(0, DRAWS):
+        draws = np.frombuffer(hashlib.shake_128(b"%d/%b" % (first, key)).digest(2 * DRAWS), "<u2")
+        yield from (np.flatnonzero(draws < limit) + first).tolist()
+
+
+def inner_text(unit: str) -> str:
+    """A unit as the model spells it; a space sign in the text itself is hidden, as it would come back as a space."""
+    return unit.replace(SPACE, "\0").replace(" ", SPACE)
+
+
 class Segmenter(dict):
-    """Maps units of text to their ids, as little-endian 32-bit numbers, under one key."""
+    """Cuts units of text into ids, as little-endian 32-bit numbers.
 
-    def __init__(self, model: PieceModel, key: bytes, dropout: float, long_units: Segmenter | None = None):
+    Remembers what each short unit gives for the merges skipped in it, counted
+    from its first: a unit alone stands for none, else it is a pair with their
+    numbers. Which merges are skipped is up to the text, never remembered.
+    """
+
+    def __init__(self, model: PieceModel):
         super().__init__()
-        self.model, self.key, self.limit, self.long_units = model, key, round(dropout * 65536), long_units
-
-    def __missing__(self, unit: str) -> bytes:
-        if self.long_units is not None and len(unit) > SHORT:
-            ids = self.long_units[unit]
-        else:
-            ids = np.array(self.segment(unit), "<u4").tobytes()
-        if len(unit) < 64:
-            self[unit] = ids
-        return ids
-
-    def segment(self, unit: str) -> list[int]:
-        """Joins the characters of ``unit`` best score first, but for the merges that the hash skips."""
-        # A space sign in the text itself is written in bytes, as it would come back as a space.
-        text = unit.replace(SPACE, "\0").replace(" ", SPACE)
-        ranks = self.model.ranks
-        chance = hashlib.blake2b(unit.encode(), key=self.key).digest()
+        self.model = model
+
+    def __missing__(self, cut: str | tuple[str, tuple[int, ...]]) -> tuple[int, bytes]:
+        """How many merges come up in a short unit, and its ids."""
+        unit, skipped = (cut, ()) if isinstance(cut, str) else cut
+        rank, merges = self.model.ranks.get, 0
+        pieces = list(inner_text(unit))
+        ranks = [rank(a + b, math.inf) for a, b in itertools.pairwise(pieces)]
+        while ranks and (best := min(ranks)) < math.inf:
+            at = ranks.index(best)
+            merges += 1
+            if merges - 1 in skipped:
+                ranks[at] = math.inf
+                continue
+            pieces[at] += pieces.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank(pieces[at - 1] + pieces[at], math.inf)
+            if at < len(ranks):
+                ranks[at] = rank(pieces[at] + pieces[at + 1], math.inf)
+        self[cut] = result = merges, self.pack(pieces, unit)
+        return result
+
+    def pack(self, pieces: list[str], unit: str) -> bytes:
+        """Ids of the pieces of a unit; what the vocabulary lacks is written in bytes."""
+        try:
+            ids = [*map(self.model.ids.__getitem__, pieces)]
+        except KeyError:
+            ids, at = [], 0
+            for piece in pieces:
+                raw = SPACE if piece == "\0" and unit[at] == SPACE else piece
+                ids += [self.model.ids[piece]] if piece in self.model.ids else [self.model.byte_ids[b] for b in raw.encode()]
+                at += len(piece)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def segment(self, unit: str, at: int, skip: float, skips: Iterator[float]) -> tuple[int, bytes, float]:
+        """Merges that come up in a unit of any length, its ids, and the next merge to skip after it.
+
+        ``at`` is the number of its first merge, ``skip`` the next to skip and ``skips`` has those after.
+        """
+        text, ranks, merge = inner_text(unit), self.model.ranks, at
         after = [*range(1, len(text) + 1), 0]  # where the piece that starts here ends; 0: none starts here
         before = list(range(-1, len(text)))
         agenda = [(ranks[text[i:i + 2]], i, i + 1, i + 2) for i in range(len(text) - 1) if text[i:i + 2] in ranks]
@@ -81,60 +132,65 @@ class Segmenter(dict):
             _, start, middle, end = heappop(agenda)
             if after[start] != middle or after[middle] != end:
                 continue
-            at = (7 * start + 3 * middle + 5 * end) % 63
-            if chance[at] << 8 | chance[at + 1] < self.limit:
+            merge += 1
+            if merge > skip:
+                skip = next(skips)
                 continue
             after[start], after[middle], before[end] = end, 0, start
             if start and (rank := ranks.get(text[before[start]:end])) is not None:
                 heappush(agenda, (rank, before[start], start, end))
             if end < len(text) and (rank := ranks.get(text[start:after[end]])) is not None:
                 heappush(agenda, (rank, start, end, after[end]))
-        ids, at = [], 0
-        while at < len(text):
-            piece = text[at:after[at]]
-            if piece in self.model.ids:
-                ids.append(self.model.ids[piece])
-            else:
-                raw = SPACE if piece == "\0" and unit[at] == SPACE else piece
-                ids += [self.model.byte_ids[b] for b in raw.encode()]
-            at = after[at]
-        return ids
+        pieces = [text[i:end] for i, end in enumerate(after) if end]
+        return merge - at, self.pack(pieces, unit), skip
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a whole text."""
+    def encode(self, text: str, key: bytes, dropout: float) -> np.ndarray:
+        """Ids of a whole text; ``key`` decides which merges are skipped."""
         if len(self) > MOST_WORDS:
             self.clear()
         if not text:
             return np.zeros(0, "<u4")
-        return np.frombuffer(b"".join(map(self.__getitem__, UNITS.findall(" " + text))), "<u4")
+        skips = skipped_merges(key, dropout)
+        skip, at, found = next(skips), 0, []
+        for unit in UNITS.findall(" " + text):
+            if len(unit) < LONG:
+                merges, ids = self[unit]
+                if skip < at + merges:
+                    skipped = ()
+                    while skip < at + merges:
+                        skipped += (skip - at,)
+                        merges, ids = self[unit, skipped]
+                        skip = next(skips)
+            else:
+                merges, ids, skip = self.segment(unit, at, skip, skips)
+            at += merges
+            found.append(ids)
+        return np.frombuffer(b"".join(found), "<u4")
 
 
 @functools.cache
-def segmenters(path: str, seed: int, dropout: float, variants: int) -> list[Segmenter]:
-    """This process's segmenters for a model, one for each variant of the seed."""
-    first = Segmenter(PieceModel(path), f"{seed}/0".encode(), dropout)
-    return [first, *(Segmenter(first.model, f"{seed}/{v}".encode(), dropout, first) for v in range(1, variants))]
+def segmenter(path: str) -> Segmenter:
+    """This process's segmenter for a model; it outlives the task."""
+    return Segmenter(PieceModel(path))
 
 
-def encode_documents(docs: DataFrame, model: str, seed: int = 0, dropout: float = 0.1, variants: int = 2) -> DataFrame:
+def encode_documents(docs: DataFrame, model: str, seed: int = 0, dropout: float = 0.1) -> DataFrame:
     """Encodes every text of ``docs`` (doc_id, text): doc_id, n_tokens, ids and decoded_crc32.
 
     ``seed`` chooses the segmentation; take another in each epoch. Within it, a
-    short word is cut in up to ``variants`` ways, by document, and a long one
-    always alike. ``decoded_crc32`` is
-    that of the text decoded from ``ids``, which equals the input. Null counts
+    word is cut anew wherever it occurs, by document and place. ``decoded_crc32``
+    is that of the text decoded from ``ids``, which equals the input. Null counts
     as empty, which has no ids. Each row gives one row, whatever its doc_id.
     """
     def run(batches):
-        ways = segmenters(model, seed, dropout, variants)
+        pieces = segmenter(model)
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)
                 ids, sums = [], []
                 for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"]):
-                    way = ways[zlib.crc32(str(doc_id).encode()) % variants]
-                    ids.append(way.encode(text.as_py() or ""))
-                    sums.append(zlib.crc32(way.model.decode(ids[-1]).encode()))
+                    ids.append(pieces.encode(text.as_py() or "", f"{seed}/{doc_id}".encode(), dropout))
+                    sums.append(zlib.crc32(pieces.model.decode(ids[-1]).encode()))
                 sizes = np.array([len(x) for x in ids], np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()),
                                                  pa.array(np.concatenate([*ids, np.zeros(0, "<u4")]).astype(np.int32)))

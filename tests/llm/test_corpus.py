@@ -227,6 +227,20 @@ def test_merge_dropout_is_lossless_and_repeatable(docs, texts, empty):
     library = SentencePieceProcessor(model_file=PIECES)
     assert all(plain[i] == library.encode(t or "") for i, t in texts.items() if "▁" not in (t or ""))
     assert merge_dropout.encode_documents(empty, PIECES).count() == 0
+    again = {r.doc_id: r.ids for r in merge_dropout.encode_documents(docs.repartition(1), PIECES, seed=1).collect()}
+    assert again == {i: r.ids for i, r in rows.items()}
+
+
+def test_merge_dropout_cuts_a_word_anew_at_every_place(spark):
+    library = SentencePieceProcessor(model_file=PIECES)
+    for word in ("the", "international"):
+        table = spark.createDataFrame([(i, f"{word}\n" * 300) for i in range(2)], "doc_id long, text string")
+        texts = [library.id_to_piece(r.ids) for r in merge_dropout.encode_documents(table, PIECES).collect()]
+        cuts = [[tuple(x.split("|")) for x in "|".join(pieces).split("|<0x0A>|")] for pieces in texts]
+        assert cuts[0] != cuts[1]
+        usual = tuple(library.encode(f"{word}\n{word}", out_type=str))
+        usual = usual[usual.index("<0x0A>") + 1:]
+        assert len(set(cuts[0])) > 2 and usual in cuts[0]
 
 
 def test_neighbours_are_nearly_those_of_a_full_search(spark):
