@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.llm.storage import stored
@@ -151,8 +151,25 @@ def halves(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return docs.where(~later), docs.where(later)
 
 
+def text_digest() -> Column:
+    """SHA-256 of the column ``text`` in hexadecimal; null counts as empty."""
+    return F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+
+
 def drop_equal_texts(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each text, the one with the largest doc_id; all columns stay."""
+    """``docs`` with one row of each text, one with the largest doc_id; all columns stay.
+
+    Other texts under the same doc_id are not touched, and rows without a
+    doc_id are dropped like others.
+    """
     earlier, later = halves(docs.select("doc_id", "text"))
-    dropped = group_equal_texts(later, earlier).where("NOT kept AND doc_id IS NOT NULL").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    copies = stored(group_equal_texts(later, earlier).where("group_size > 1")
+                    .groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256"))
+                    .agg(F.first("kept").alias("_kept"), F.count("*").alias("_rows")), "copies")
+    keyed = docs.withColumn("_digest", text_digest())
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_sha256"))
+    left = keyed.join(copies.where("NOT _kept OR _rows > 1"), same, "left_anti")
+    repeated = copies.where("_kept AND _rows > 1")
+    if not repeated.isEmpty():
+        left = left.unionAll(keyed.join(repeated, same, "left_semi").dropDuplicates(["_digest"]))
+    return left.select(docs.columns)

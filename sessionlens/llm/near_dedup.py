@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.llm.components import connected_components
+from sessionlens.llm.exact_dedup import text_digest
 from sessionlens.llm.storage import stored
 from sessionlens.llm.words import mix, shingle_sets, text_blocks
 
@@ -176,7 +177,25 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """One row for each doc_id and text of ``docs``, with a ``_number`` that ascends with doc_id; null comes last."""
+    keyed = docs.withColumn("_digest", text_digest()).dropDuplicates(["doc_id", "_digest"])
+    numbers = stored(docs.select(F.col("doc_id").alias("_id"), text_digest().alias("_sha256")).distinct()
+                     .orderBy(F.asc_nulls_last("_id"), "_sha256")
+                     .withColumn("_number", F.monotonically_increasing_id()), "row-numbers")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_sha256"))
+    return stored(keyed.join(numbers, same).select(*docs.columns, "_number"), "numbered-rows")
+
+
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id; all columns stay."""
-    dropped = group_near_duplicates(docs, words, percent).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each near-duplicate group, the one with the smallest doc_id; all columns stay.
+
+    Where doc_ids repeat or are missing, each text under an id is a document of its own.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        dropped = group_near_duplicates(docs, words, percent).where("NOT kept").select("doc_id")
+        return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered_rows(docs)
+    groups = group_near_duplicates(rows.select(F.col("_number").alias("doc_id"), "text"), words, percent)
+    dropped = groups.where("NOT kept").select(F.col("doc_id").alias("_number"))
+    return rows.join(dropped, "_number", "left_anti").select(docs.columns)

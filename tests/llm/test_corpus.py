@@ -134,6 +134,24 @@ def test_equal_texts_are_found_in_and_beside_the_history(docs, texts, border):
         assert r.text_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+@pytest.mark.parametrize("rows, left", [
+    ([(5, "A"), (9, "A"), (5, "B")], [(5, "B"), (9, "A")]),
+    ([(5, "A"), (5, "A"), (5, "A"), (7, "B")], [(5, "A"), (7, "B")]),
+    ([(None, "A"), (3, "A"), (None, "B"), (None, "B"), (None, "C")], [(None, "B"), (None, "C"), (3, "A")]),
+])
+def test_one_row_of_each_text_stays_whatever_its_id(spark, rows, left):
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for kept in (exact_dedup.drop_equal_texts(table), near_dedup.drop_near_duplicates(exact_dedup.drop_equal_texts(table))):
+        assert sorted(map(tuple, kept.collect()), key=str) == sorted(left, key=str)
+
+
+def test_near_copies_go_where_ids_repeat_or_are_missing(spark):
+    long = " ".join(f"w{i}" for i in range(100))
+    rows = [(5, long), (5, "another text under the same id"), (9, f"{long} end"), (None, f"{long} stop"), (5, long)]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(len(r.text) for r in kept) == sorted(map(len, (rows[0][1], rows[1][1]))) and {r.doc_id for r in kept} == {5}
+
+
 def test_a_perfect_hash_has_no_empty_slot():
     digests = np.random.default_rng(1).integers(0, 1 << 63, (5000, 4), dtype=np.uint64)
     assert sorted(exact_dedup.PerfectHash.build(digests).slots(digests)) == list(range(5000))
