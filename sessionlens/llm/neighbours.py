@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from sessionlens.llm.storage import stored
 
-#: Tables, and buckets that a query looks into in each. Vectors without any structure need this many for 90 % recall.
+#: Tables, and buckets that a query looks into in each, at least. Wider vectors have more buckets: there it is a quarter
+#: of them. Vectors without any structure need this many for about 90 % recall.
 TABLES, PROBES = 4, 32
+#: Bytes of vectors in one batch of hashed rows, about.
+BATCH_BYTES = 16_000_000
 #: Candidates and queries that one task compares at a time; larger buckets are split.
 PART_ROWS = 20_000
 
@@ -34,7 +37,7 @@ def hadamard(x: np.ndarray) -> np.ndarray:
 
 
 def closest_axes(vectors: np.ndarray, longest: float, table: int, count: int, candidate: bool) -> np.ndarray:
-    """Numbers of the ``count`` signed axes closest to each rotated vector.
+    """Numbers of the signed axes closest to each rotated vector: ``count``, for a query a quarter of all at least.
 
     Shorter vectors have smaller inner products. A stored vector therefore
     gets the length it lacks to ``longest`` in a direction that no query has.
@@ -49,7 +52,7 @@ def closest_axes(vectors: np.ndarray, longest: float, table: int, count: int, ca
         lacking[lacking < 1e-3 * longest] = 0
         turned = turned + lacking[:, None] * signs[3] / np.sqrt(size)
     both = np.concatenate((turned, -turned), axis=1)
-    count = min(count, 2 * size)
+    count = min(count if candidate else max(count, size // 2), 2 * size)
     return np.argpartition(-both, count - 1, axis=1)[:, :count] + table * 2 * size
 
 
@@ -62,10 +65,12 @@ def hash_vectors(vectors: DataFrame, longest: float, tables: int, probes: int, c
                 for rows, block in by_width(part["vector"]):
                     for table in range(tables):
                         axes = closest_axes(block, longest, table, probes, candidate)
-                        picked = pa.array(np.repeat(rows, axes.shape[1]))
-                        yield pa.RecordBatch.from_arrays(
-                            [*(part[c].take(picked) for c in ("vec_id", "vector")), pa.array(axes.ravel(), pa.int32())],
-                            ["vec_id", "vector", "bucket"])
+                        step = max(1, BATCH_BYTES // (block[0].nbytes * axes.shape[1]))
+                        for i in range(0, len(rows), step):
+                            picked = pa.array(np.repeat(rows[i:i + step], axes.shape[1]))
+                            yield pa.RecordBatch.from_arrays(
+                                [*(part[c].take(picked) for c in ("vec_id", "vector")),
+                                 pa.array(axes[i:i + step].ravel(), pa.int32())], ["vec_id", "vector", "bucket"])
 
     return vectors.select("vec_id", "vector").mapInArrow(run, "vec_id long, vector binary, bucket int")
 

@@ -283,6 +283,16 @@ def test_neighbours_are_nearly_those_of_a_full_search(spark):
     assert few.count() == 4
 
 
+def test_wide_vectors_find_their_neighbours_too(spark):
+    vectors = np.random.default_rng(7).normal(size=(600, 256))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 30 == 0, 10).collect()}
+    scores = vectors[::30] @ vectors.T
+    scores[np.arange(20), np.arange(0, 600, 30)] = -np.inf
+    best = {(30 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:10]}
+    assert len(found & best) >= 0.85 * len(best)
+
+
 def test_toxicity_is_learnt_from_labels(spark):
     """Labelled prose made up for the test: one invented insult marks the toxic documents."""
     rng = random.Random(8)
