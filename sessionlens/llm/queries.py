@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.llm import (
+    decontamination,
     exact_dedup,
     merge_dropout,
     near_dedup,
@@ -80,3 +81,10 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids with a tenth of the merges skipped."""
     return merge_dropout.encode_documents(documents(spark, folder), tokenizer_path("piece_bpe_32k.model"))
+
+
+def documents_with_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats ten words in a row of a benchmark item, and a digest of those items' ids."""
+    leaks = decontamination.benchmark_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return leaks.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
