@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.llm.columns import any_columns
 from sessionlens.llm.storage import stored
 
 #: Digests in a block of the index, on average.
@@ -156,6 +157,7 @@ def text_digest() -> Column:
     return F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
 
 
+@any_columns
 def drop_equal_texts(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each text, one with the largest doc_id; all columns stay.
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.llm.columns import any_columns
 from sessionlens.llm.components import connected_components
 from sessionlens.llm.exact_dedup import text_digest
 from sessionlens.llm.storage import stored
@@ -187,6 +188,7 @@ def numbered_rows(docs: DataFrame) -> DataFrame:
     return stored(keyed.join(numbers, same).select(*docs.columns, "_number"), "numbered-rows")
 
 
+@any_columns
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, the one with the smallest doc_id; all columns stay.
 

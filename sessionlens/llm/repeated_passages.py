@@ -23,11 +23,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.llm.columns import any_columns
 from sessionlens.llm.storage import stored
 from sessionlens.llm.words import mix, text_blocks
 
 #: Bytes of the piece that represents a string.
 PIECE = 32
+#: Bytes of text searched for stretches at a time; longer texts are cut, with an overlap.
+BLOCK = 1 << 19
+#: Bytes of text whose stretches meet in one group, and whose repeated strings are scanned in one task.
+GROUP, SCAN = 1 << 23, 1 << 26
 #: Stands for a missing doc_id: such rows come first.
 NO_ID = -(1 << 63)
 
@@ -42,7 +47,7 @@ class Rolling:
 
     def __init__(self, data: np.ndarray, values: np.ndarray = _BYTES[0]):
         if len(data) > len(Rolling.powers):
-            size = max(len(data), 1 << 22)
+            size = max(len(data), 2 * len(Rolling.powers), 1 << 16)
             Rolling.powers = np.cumprod(np.full(size, _BASE, np.uint64))
             Rolling.inverse = np.cumprod(np.full(size, pow(_BASE, -1, 1 << 64), np.uint64))
         self.sums = np.zeros(len(data) + 1, np.uint64)
@@ -89,6 +94,19 @@ def find_stretches(data: np.ndarray, bounds: np.ndarray, length: int):
             rolling.hashes(starts, starts + strings - 1 + length))
 
 
+def text_stretches(texts: pa.Array, length: int):
+    """``find_stretches`` over a column of texts, in bounded blocks."""
+    for first, data, bounds in text_blocks(texts, BLOCK):
+        if len(data) <= 2 * BLOCK:
+            text, *rest = find_stretches(data, bounds, length)
+            yield first + text, *rest
+            continue
+        for at in range(0, len(data) - length + 1, BLOCK):  # one long text; each string begins in one part
+            part = data[at:at + BLOCK + length - 1]
+            text, start, *rest = find_stretches(part, np.array([0, len(part)]), length)
+            yield first + text, at + start, *rest
+
+
 class SuffixLevels:
     """Strings seen so far, as sorted arrays whose sizes grow geometrically.
 
@@ -123,6 +141,11 @@ class SuffixLevels:
         return result
 
 
+def text_bytes(docs: DataFrame) -> int:
+    """Bytes of all texts."""
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 STRETCH = "id long, text_hash int, start int, strings int, piece int"
 
 
@@ -133,20 +156,19 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return changes
 
 
-def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
-    """Stretches that may hold repeated strings; ``docs`` has id, text_hash and text.
+def repeated_stretches(docs: DataFrame, length: int, size: int) -> DataFrame:
+    """Stretches that may hold repeated strings; ``docs`` has id, text_hash and text, ``size`` bytes in all.
 
     ``piece`` is null where an equal stretch is known to come earlier. Of equal
     stretches in a batch of documents only the first is compared with the rest
     of the corpus, so that a passage found everywhere doesn't overload the task
     that handles its piece.
     """
-    groups = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = size // GROUP + 1
 
     def sieve(batches):
         for number, batch in enumerate(batches):
-            found = [(first + text, *rest) for first, data, bounds in text_blocks(batch["text"])
-                     for text, *rest in [find_stretches(data, bounds, length)]]
+            found = list(text_stretches(batch["text"], length))
             if not found:
                 continue
             text, start, strings, piece, content = (np.concatenate(c) for c in zip(*found))
@@ -186,7 +208,8 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Per text with repeated strings: id, text_hash and spans, a list of first and past-the-last bytes, which may overlap."""
-    stretches = repeated_stretches(docs, length)
+    size = text_bytes(docs)
+    stretches = repeated_stretches(docs, length, size)
     known = stretches.where("piece IS NULL").selectExpr("id", "text_hash", "start", f"start + strings - 1 + {length} AS end")
     open_ = (stretches.where("piece IS NOT NULL").groupBy("id", "text_hash")
              .agg(F.collect_list(F.struct("start", "strings", "piece")).alias("stretches")))
@@ -231,7 +254,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     found = (docs.join(open_, ["id", "text_hash"])
              .mapInArrow(cut, "id long, text_hash int, start int, piece int, bytes binary")
-             .repartition("piece").sortWithinPartitions("id", "text_hash", "start")
+             .repartition(size // SCAN + 1, "piece").sortWithinPartitions("id", "text_hash", "start")
              .mapInArrow(scan, "id long, text_hash int, start int, end int"))
     return known.unionAll(found).groupBy("id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
@@ -283,6 +306,7 @@ def repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
             .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
 
 
+@any_columns
 def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     """``docs`` with ``repeated_bytes`` cut from its texts; all rows and columns stay.
 

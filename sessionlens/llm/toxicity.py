@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.llm.columns import any_columns
 from sessionlens.llm.words import LETTERS, text_blocks, word_hashes
 
 #: Besides whole words, their first bytes are terms: stems, in languages that inflect.
@@ -147,6 +148,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
                          (F.col("_toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
+@any_columns
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the texts that score 0.5 or more; all columns stay."""
     return score_documents(docs, fit_toxicity(docs, labels)).where("_toxicity < 0.5").select(docs.columns)

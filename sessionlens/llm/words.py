@@ -22,15 +22,18 @@ LETTERS = np.arange(256) >= 128
 LETTERS[65:91] = LETTERS[97:123] = True
 
 
-def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cuts a column of texts into blocks: number of the first text, bytes, bounds of the texts in them."""
+def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cuts a column of texts into blocks: number of the first text, bytes, bounds of the texts in them.
+
+    A block has ``size`` bytes at most, or one longer text.
+    """
     texts = pa.array(texts.fill_null(""), pa.large_string()) if texts.null_count else texts.cast(pa.large_string())
     _, bounds, data = texts.buffers()
     bounds = np.frombuffer(bounds, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + BLOCK_BYTES, side="right")) - 1)
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1)
         last = min(last, len(texts))
         yield first, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
         first = last
