@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.llm.columns import any_columns
+from sessionlens.llm.storage import stored
 from sessionlens.llm.words import LETTERS, text_blocks, word_hashes
 
 #: Besides whole words, their first bytes are terms: stems, in languages that inflect.
 STEMS = (4, 6)
-#: Labelled documents that the model is fitted on, at most; their terms fit in the driver's memory.
+#: Labelled documents that the model is fitted on, at most; only their telling terms go to the driver.
 FIT_DOCUMENTS = 8_000
 #: A term is used if its share of toxic documents is so many standard errors from the average.
 LEAST_Z = 5.0
@@ -62,17 +63,12 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-self.margin(term, text, len(bounds) - 1)[0]))
 
     @classmethod
-    def fit(cls, hashes: np.ndarray, text: np.ndarray, labels: np.ndarray) -> FactorizationMachine:
-        """Fits the terms that set the labels apart; ``hashes`` are distinct within each text."""
+    def fit(cls, terms: np.ndarray, term: np.ndarray, text: np.ndarray, labels: np.ndarray) -> FactorizationMachine:
+        """Fits weights and vectors of ``terms``; text number ``text[i]`` holds term number ``term[i]``."""
         share = (labels.sum() + 0.5) / (len(labels) + 1)
-        terms, number, seen = np.unique(hashes, return_inverse=True, return_counts=True)
-        toxic = np.bincount(number, labels[text], len(terms))
-        chosen = np.abs(toxic - seen * share) >= LEAST_Z * np.sqrt(seen * share * (1 - share))
-        used = chosen[number]
-        term, text = (np.cumsum(chosen) - 1)[number[used]], text[used]
-        n = int(chosen.sum())
+        n = len(terms)
         start = np.random.default_rng(6).normal(0, 0.01, (n, FACTORS))
-        model = cls(terms[chosen], 0.0, np.zeros(n), start)
+        model = cls(terms, 0.0, np.zeros(n), start)
         balance = np.where(labels > 0, 0.5 / share, 0.5 / (1 - share)) / len(labels)  # both labels weigh the same
         mean, spread = np.zeros((n + 1, FACTORS + 1)), np.zeros((n + 1, FACTORS + 1))
         for step in range(1, STEPS + 1):  # Adam over all sampled texts
@@ -83,7 +79,7 @@ class FactorizationMachine:
             slope[:n, 0] = np.bincount(term, error[text], n) + DECAY * model.weights / len(labels)
             for f in range(FACTORS):
                 pull = error[text] * (sums[text, f] - model.vectors[term, f])
-                slope[:n, 1 + f] = np.bincount(term, pull, n) + DECAY * model.vectors[:, f]
+                slope[:n, 1 + f] = np.bincount(term, pull, n) + DECAY * model.vectors[:, f] / len(labels)
             mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
             move = RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-9)
             model.bias -= move[n, 0]
@@ -117,14 +113,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS)
                                                   pa.array(lists, pa.list_(pa.int64()))], ["toxic", "terms"])
 
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
-    rows = texts.mapInArrow(run, "toxic double, terms array<bigint>").toArrow().combine_chunks()
-    if not rows.num_rows:
+    rows = stored(texts.mapInArrow(run, "toxic double, terms array<bigint>")
+                  .withColumn("row", F.monotonically_increasing_id()), "labelled-terms")
+    marked = rows.select("row", "toxic").toArrow().sort_by("row")
+    if not marked.num_rows:
         return FactorizationMachine(np.zeros(0, np.uint64), 0.0, np.zeros(0), np.zeros((0, FACTORS)))
-    terms = rows["terms"].combine_chunks()
-    terms = terms.chunk(0) if isinstance(terms, pa.ChunkedArray) else terms
-    sizes = terms.value_lengths().to_numpy()
-    return FactorizationMachine.fit(terms.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(sizes)), sizes),
-                                    rows["toxic"].to_numpy())
+    labels = marked["toxic"].to_numpy()
+    share = float((labels.sum() + 0.5) / (len(labels) + 1))
+    places = rows.select("row", "toxic", F.explode("terms").alias("term"))
+    apart = F.abs(F.sum("toxic") - F.count("*") * share) >= LEAST_Z * F.sqrt(F.count("*") * share * (1 - share))
+    telling = places.groupBy("term").agg(apart.alias("apart")).where("apart").select("term")
+    found = places.join(telling, "term").select("row", "term").toArrow()
+    terms, term = np.unique(found["term"].to_numpy().view(np.uint64), return_inverse=True)
+    return FactorizationMachine.fit(terms, term, np.searchsorted(marked["row"].to_numpy(), found["row"].to_numpy()), labels)
 
 
 def score_documents(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
