@@ -57,6 +57,11 @@ def session_days(actions: DataFrame, keywords: bool = True, categories: bool = T
     the costly part of the aggregate) and come out empty.
     """
     rows = session_actions(actions, parse_date("date").alias("load_date")).where(F.col("load_date").isNotNull())
+    return daily_partials(rows, keywords, categories)
+
+
+def daily_partials(rows: DataFrame, keywords: bool, categories: bool) -> DataFrame:
+    """``session_days`` of rows that are typed already (see ``session_actions``) and have a load date."""
     days = rows.groupBy("session_id", "load_date").agg(*session_partial_aggs(keywords, categories))
     return empty_sets(days).select("session_id", "load_date", *_DAY_FIELDS[1:])
 
@@ -196,11 +201,14 @@ class AllTasksPlan:
             return self.given_days
         return session_days(self.actions_in_span(), keywords=self.needs_keywords, categories=self.needs_categories)
 
+    def load_dates(self) -> DataFrame:
+        """The log's load dates, as the column ``load_date``; reads no other column of the log."""
+        return (self.given_days if self.given_days is not None
+                else self.actions_in_span().select(parse_date("date").alias("load_date")))
+
     def ranges(self) -> DataFrame:
-        """The tasks' ranges by day, cut to the days of the log; finding those reads only its date column."""
-        dates = (self.given_days if self.given_days is not None
-                 else self.actions_in_span().select(parse_date("date").alias("load_date")))
-        first, last = dates.agg(F.min("load_date"), F.max("load_date")).first()
+        """The tasks' ranges by day, cut to the days of the log."""
+        first, last = self.load_dates().agg(F.min("load_date"), F.max("load_date")).first()
         if first is None:
             first = last = EPOCH
         return range_days(self.tasks, first, last)

@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sessionlens import schemas
 from sessionlens.operators import actions as act
-from sessionlens.operators import categories, flows, quality, records, segments, sessions, stats, tasks as task_ops
-from sessionlens.plans import all_tasks, report
-from sessionlens.sources import views
+from sessionlens.operators import (
+    audience, categories, flows, purchases, quality, records, segments, sessions, stats, tasks as task_ops,
+)
+from sessionlens.plans import all_tasks, catalog_reports, report
+from sessionlens.sources import catalog, views
 from sessionlens.sources.tables import Tables
 from sessionlens.streaming import jobs as streaming
 
@@ -219,6 +222,15 @@ def session_report_all_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return all_tasks.session_report_all_tasks(t.actions, t.users, t.tasks)
 
 
+def catalog_session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    database = catalog.new_database(spark, "catalog_report")
+    actions, users = f"{database}.{schemas.ACTION_VIEW}", f"{database}.{schemas.USER_VIEW}"
+    catalog.save_action_table(act.ingest_actions(t.actions), actions)
+    catalog.save_table(t.users, users)
+    return catalog_reports.session_report_all_tasks(spark, actions, users, t.tasks)
+
+
 def session_report_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return all_tasks.session_report_by_day(t.actions, t.users, t.tasks)
@@ -296,6 +308,28 @@ def page_flow_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.page_flow_conversion(t.actions, t.tasks)
 
 
+# --- purchases and visitors --------------------------------------------------------------
+
+def search_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return purchases.search_attribution(Tables(spark, tables_dir).actions)
+
+
+def category_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return purchases.category_funnel(Tables(spark, tables_dir).actions)
+
+
+def bought_together(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return purchases.bought_together(Tables(spark, tables_dir).actions, k)
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.user_retention(Tables(spark, tables_dir).actions)
+
+
+def session_sample(spark: SparkSession, tables_dir: str, one_in: int = 100) -> DataFrame:
+    return audience.session_sample(Tables(spark, tables_dir).actions, one_in)
+
+
 # --- streaming --------------------------------------------------------------------------
 
 def stream_actions_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
