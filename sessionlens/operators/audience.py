@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionlens import schemas
 from sessionlens.functions.parsing import hour_key, parse_action_time, parse_date
+from sessionlens.sources.checkpoints import stored
 
 
 def user_retention(actions: DataFrame) -> DataFrame:
@@ -33,11 +34,12 @@ def sampled_sessions(actions: DataFrame, one_in: int = 100) -> DataFrame:
     digits, which gives the place of the last one drawn; only the few sessions
     that share those digits are sorted.
     """
-    starts = (actions.where("session_id IS NOT NULL AND user_id IS NOT NULL")
-              .select("session_id", parse_action_time("action_time").alias("ts"))
-              .groupBy("session_id").agg(F.min("ts").alias("start")).where("start IS NOT NULL")
-              .select("session_id", hour_key("start").alias("date_hour"), F.sha2("session_id", 256).alias("digest"))
-              .withColumn("digits", F.substring("digest", 1, 3)))
+    starts = stored(
+        actions.where("session_id IS NOT NULL AND user_id IS NOT NULL")
+        .select("session_id", parse_action_time("action_time").alias("ts"))
+        .groupBy("session_id").agg(F.min("ts").alias("start")).where("start IS NOT NULL")
+        .select("session_id", hour_key("start").alias("date_hour"), F.sha2("session_id", 256).alias("digest"))
+        .withColumn("digits", F.substring("digest", 1, 3)), "session_starts")
     hour = Window.partitionBy("date_hour")
     before = hour.orderBy("digits").rowsBetween(Window.unboundedPreceding, -1)
     counts = starts.groupBy("date_hour", "digits").agg(F.count("*").alias("n")).select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionlens.operators.actions import clean_actions
+from sessionlens.sources.checkpoints import stored
 
 #: Most products of one basket that are paired in one group, about.
 BASKET_BLOCK = 256
@@ -73,10 +74,10 @@ def search_attribution(actions: DataFrame) -> DataFrame:
         "session_id", "action_time", "search_keyword",
         holds_id("order_category_ids", "order_product_ids").cast("long").alias("orders"),
         holds_id("pay_category_ids", "pay_product_ids").cast("long").alias("payments"))
-    events = plain_keywords(
+    events = plain_keywords(stored(
         rows.where("search_keyword IS NOT NULL OR orders > 0 OR payments > 0")
         .groupBy("session_id", "action_time", "search_keyword")
-        .agg(F.count("*").alias("n"), F.sum("orders").alias("orders"), F.sum("payments").alias("payments")))
+        .agg(F.count("*").alias("n"), F.sum("orders").alias("orders"), F.sum("payments").alias("payments")), "search_events"))
     zero = F.lit(0).cast("long")
     searches = (events.where("keyword IS NOT NULL").groupBy("keyword", "session_id").agg(F.sum("n").alias("n"))
                 .select("keyword", F.col("n").alias("search_count"), F.lit(1).cast("long").alias("session_count"),
@@ -96,22 +97,26 @@ def category_funnel(actions: DataFrame) -> DataFrame:
     Each step must come at or after the one before. An order before the first
     click of its category doesn't count.
     """
-    rows = _timed(actions)
-    steps = ["session_id", "category_id"]
-    clicks = (rows.where("click_category_id IS NOT NULL")
-              .groupBy("session_id", F.col("click_category_id").alias("category_id"))
-              .agg(F.min("action_time").alias("clicked")))
-
-    def listed(column: str) -> DataFrame:
-        return rows.select("session_id", "action_time", F.explode(column).alias("category_id"))
-
-    orders = (listed("order_category_ids").join(clicks, steps).where("action_time >= clicked")
-              .groupBy(*steps).agg(F.min("action_time").alias("ordered")))
-    # Some payment follows the order exactly if the last one does.
-    payments = listed("pay_category_ids").groupBy(*steps).agg(F.max("action_time").alias("paid"))
-    counts = (clicks.join(orders, steps, "left").join(payments, steps, "left").groupBy("category_id").agg(
+    none = F.lit(None).cast("timestamp_ntz")
+
+    def steps(ids: Column, **times: Column) -> Column:
+        clicked, ordered, paid = (times.get(step, none).alias(step) for step in ("clicked", "ordered", "paid"))
+        return F.transform(ids, lambda c: F.struct(c.alias("category_id"), clicked, ordered, paid))
+
+    at = F.col("action_time")
+    rows = _timed(actions).select("session_id", F.inline(F.concat(*[F.coalesce(s, F.array()) for s in (
+        steps(F.array_compact(F.array("click_category_id")), clicked=at), steps(F.col("order_category_ids"), ordered=at),
+        steps(F.col("pay_category_ids"), paid=at))])))
+    # Only the first click and the last payment matter, but every order may be the first after the click.
+    moments = rows.groupBy("session_id", "category_id", "ordered").agg(F.min("clicked").alias("clicked"), F.max("paid").alias("paid"))
+    pair = Window.partitionBy("session_id", "category_id")
+    sessions = (moments.withColumn("clicked", F.min("clicked").over(pair)).where("clicked IS NOT NULL")
+                .withColumn("paid", F.max("paid").over(pair))
+                .groupBy("session_id", "category_id", "paid")
+                .agg(F.min(F.when(F.col("ordered") >= F.col("clicked"), F.col("ordered"))).alias("ordered")))
+    counts = sessions.groupBy("category_id").agg(
         F.count("*").alias("clicked_sessions"), F.count("ordered").alias("ordered_sessions"),
-        F.count_if(F.col("paid") >= F.col("ordered")).alias("paid_sessions")))
+        F.count_if(F.col("paid") >= F.col("ordered")).alias("paid_sessions"))
     return counts.select("*", (F.col("ordered_sessions") / F.col("clicked_sessions")).alias("order_rate"),
                          (F.col("paid_sessions") / F.nullif("ordered_sessions", F.lit(0))).alias("pay_rate"))
 
@@ -140,8 +145,8 @@ def bought_together(actions: DataFrame, k: int = 10) -> DataFrame:
 
     ``confidence`` is the share of the product's baskets that hold the other.
     """
-    baskets = (clean_actions(actions).where("session_id IS NOT NULL AND user_id IS NOT NULL")
-               .select("session_id", F.explode("pay_product_ids").alias("product_id")).distinct())
+    baskets = stored(clean_actions(actions).where("session_id IS NOT NULL AND user_id IS NOT NULL")
+                     .select("session_id", F.explode("pay_product_ids").alias("product_id")).distinct(), "baskets")
     pairs = product_pairs(baskets)
     both = pairs.select(F.explode(F.array(
         F.struct(F.col("a").alias("product_id"), F.col("b").alias("other_product_id"), F.col("n").alias("basket_count")),

@@ -7,6 +7,8 @@ there on the plan is that of the reports over the raw log.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,13 @@ class TypedTasksPlan(AllTasksPlan):
         """The distinct load dates of the table."""
         return self.actions.select(F.col("date").alias("load_date")).where("load_date IS NOT NULL").distinct()
 
+    @cached_property
+    def day_ranges(self) -> DataFrame:
+        return super().ranges()
+
+    def ranges(self) -> DataFrame:
+        return self.day_ranges
+
     def actions_in_span(self) -> DataFrame:
         """Actions of the load dates that a task covers; one value per date comes to the driver."""
         covered = self.load_dates().join(self.ranges().select(F.col("range_day").alias("load_date")), "load_date", "left_semi")
