@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_replacing_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -30,3 +30,14 @@ def write_replacing(df: DataFrame, path: str, partition_cols: list[str] | None =
 def partition_path(base: str, column: str, value) -> str:
     """Folder of one Hive-style partition ``column=value`` under ``base``."""
     return os.path.join(base, f"{column}={value}")
+
+
+def complete_partitions(spark: SparkSession, base: str, column: str) -> list[str]:
+    """Values of the folders ``column=value`` under ``base`` that were each written as a table and finished."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(base).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path(base)):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(path(base))]
+    return [n.split("=", 1)[1] for n in names
+            if n.startswith(f"{column}=") and fs.exists(path(os.path.join(base, n, "_SUCCESS")))]

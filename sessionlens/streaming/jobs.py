@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens import schemas
@@ -27,8 +27,9 @@ from sessionlens.operators.sessions import finish_session, session_actions, sess
 from sessionlens.operators.stats import COUNTER_COLUMNS, session_ratios
 from sessionlens.plans import all_tasks
 from sessionlens.sources.checkpoints import run_folder
-from sessionlens.sources.files import write_replacing, write_replacing_partitions
+from sessionlens.sources.files import complete_partitions, write_replacing, write_replacing_partitions
 from sessionlens.sources.tables import scan_tasks, scan_users
+from sessionlens.streaming.upserts import UpsertLog, latest_versions
 
 
 @dataclass(frozen=True)
@@ -98,81 +99,67 @@ def session_rollup_stream(spark: SparkSession, source: StreamSource, log_path: s
 
     The state store keeps every session's mergeable partial aggregates; in
     update mode each batch emits the full current row of each session it
-    touched, appended to the session log under the batch id.  The current
+    touched, added to the session log under the batch id.  The current
     table is the latest version of every session (``current_sessions``).
     """
     rolled = session_actions(source.read(spark)).groupBy("session_id").agg(*session_partial_aggs())
 
+    log = UpsertLog(spark, log_path, ["session_id"])
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_replacing(finish_session(batch), _batch_folder(log_path, batch_id))
+        log.add(finish_session(batch), batch_id)
 
     return _run(rolled.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint,
                 available_now, timeout_s)
 
 
-def latest_versions(log: DataFrame, key: list[str]) -> DataFrame:
-    """The row with the highest ``batch_id`` for every key of an upsert log."""
-    w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", "batch_id")
-
-
 def current_sessions(spark: SparkSession, log_path: str) -> DataFrame:
     """The session table: the latest version of every session in the log."""
-    return latest_versions(spark.read.parquet(log_path), ["session_id"]).select(*schemas.SESSION_COLUMNS)
+    return UpsertLog(spark, log_path, ["session_id"]).current().select(*schemas.SESSION_COLUMNS)
 
 
 # --- task reports ------------------------------------------------------------------
 
-# Emitted rows: one per load date of a touched session, in its version before and after the batch.
-_VERSION_SCHEMA = ("session_id string, version string, load_date date, no_time boolean, owner_ts timestamp_ntz, "
-                   "owner_uid bigint, end_time timestamp_ntz, step_length bigint, search_keywords array<string>, "
-                   "click_category_ids array<bigint>")
-
-
-def _version_days(emitted: DataFrame, version: str) -> DataFrame:
-    owner = F.struct(F.col("no_time"), F.col("owner_ts").alias("ts"), F.col("owner_uid").alias("user_id"))
-    return emitted.where(F.col("version") == F.lit(version)).select(
-        "session_id", "load_date", owner.alias("owner"), "end_time", "step_length", "search_keywords",
-        "click_category_ids")
-
-
 def session_report_stream(spark: SparkSession, source: StreamSource, users: DataFrame, tasks: DataFrame,
-                          deltas_path: str, report_path: str, checkpoint: str,
+                          days_path: str, counters_path: str, report_path: str, checkpoint: str,
                           available_now: bool = True, timeout_s: float | None = None):
-    """Keep every valid task's report current while actions arrive, with work per batch ∝ sessions touched.
-
-    A stateful operator keyed by session keeps each session's per-load-date
-    partials and, for every session a batch touches, emits its version before
-    and after the batch.  Each batch then counts both versions per task with
-    the all-task plan; the difference is that batch's counter delta, stored
-    under the batch id (a replay overwrites it).  The report rows are the
-    summed deltas turned into ratios, replaced per task.  Late rows simply
-    update their session's state, and a restart resumes from the checkpoint.
+    """Keep every valid task's report current while actions arrive.
+
+    The state store keeps the mergeable partials of each (session, load date);
+    a batch emits those it changed, and they are kept as a table
+    (``days_path``).  The sessions a batch touches are counted per task with
+    the all-task plan as they were before the batch and as they are after it.
+    The difference is added to the tasks' counters, of which each batch stores
+    the new totals.  Late rows simply update their day.  A batch reads only
+    what earlier batches wrote, so a replay gives the same totals, and a restart
+    resumes from the checkpoint.
     """
-    from pyspark import cloudpickle
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from sessionlens.streaming import state
-
-    cloudpickle.register_pickle_by_value(state)
-    stream = source.read(spark)
-    rows = session_actions(stream, parse_date("date").alias("load_date")).where(F.col("load_date").isNotNull())
-    versions = rows.groupBy("session_id").applyInPandasWithState(
-        state.merge_session_batch, _VERSION_SCHEMA, "days string", "append", GroupStateTimeout.NoTimeout)
+    log = UpsertLog(spark, days_path, ["session_id", "load_date"])
+    rows = session_actions(source.read(spark), parse_date("date").alias("load_date")).where(F.col("load_date").isNotNull())
+    changed = rows.groupBy("session_id", "load_date").agg(*session_partial_aggs())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        emitted = batch.persist()
-        after = all_tasks.AllTasksPlan(None, users, tasks, days=_version_days(emitted, "new")).counters()
-        before = all_tasks.AllTasksPlan(None, users, tasks, days=_version_days(emitted, "old")).counters()
-        delta = after.alias("a").join(before.alias("b"), "task_id").select(
-            "task_id", *[(F.col(f"a.{c}") - F.col(f"b.{c}")).alias(c) for c in COUNTER_COLUMNS])
-        write_replacing(delta, _batch_folder(deltas_path, batch_id))
-        emitted.unpersist()
-        totals = spark.read.parquet(deltas_path).groupBy("task_id").agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in COUNTER_COLUMNS])
-        write_replacing_partitions(session_ratios(totals), report_path, ["task_id"])
-
-    return _run(versions.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint,
+        log.add(batch, batch_id)
+        new = spark.read.parquet(_batch_folder(days_path, batch_id))
+        touched = new.select("session_id").distinct()
+        earlier = log.versions(batch_id)
+        before = new.limit(0) if earlier is None else latest_versions(
+            earlier.join(touched, "session_id", "left_semi"), log.key).select(*new.columns)
+        before = before.persist()
+        after = before.join(new, log.key, "left_anti").unionByName(new)
+        counts = [all_tasks.AllTasksPlan(None, users, tasks, days=d).counters() for d in (after, before)]
+        change = counts[0].unionByName(counts[1].select(
+            "task_id", *[(-F.col(c)).alias(c) for c in COUNTER_COLUMNS]))
+        done = [i for i in map(int, complete_partitions(spark, counters_path, "batch_id")) if i < batch_id]
+        if done:
+            change = change.unionByName(spark.read.parquet(_batch_folder(counters_path, max(done))))
+        totals = change.groupBy("task_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTER_COLUMNS])
+        write_replacing(totals, _batch_folder(counters_path, batch_id))
+        before.unpersist()
+        stored = spark.read.parquet(_batch_folder(counters_path, batch_id))
+        write_replacing_partitions(session_ratios(stored), report_path, ["task_id"])
+
+    return _run(changed.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint,
                 available_now, timeout_s)
 
 
@@ -209,6 +196,6 @@ def stream_session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_session_report")
     users = scan_users(spark, os.path.join(tables_dir, "user_profiles.parquet"))
     tasks = scan_tasks(spark, os.path.join(tables_dir, "analysis_tasks.parquet"))
-    session_report_stream(spark, _table_source(tables_dir), users, tasks, os.path.join(run, "deltas"),
-                          os.path.join(run, "report"), os.path.join(run, "checkpoint"))
+    session_report_stream(spark, _table_source(tables_dir), users, tasks, os.path.join(run, "days"),
+                          os.path.join(run, "counters"), os.path.join(run, "report"), os.path.join(run, "checkpoint"))
     return read_report(spark, os.path.join(run, "report"))

@@ -7,11 +7,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import act, actions_df, tasks_df, users_df
+
 from sessionlens.operators.actions import split_actions
 from sessionlens.operators.sessions import session_rollup
 from sessionlens.plans.all_tasks import session_report_all_tasks
 from sessionlens.sources.tables import Tables
 from sessionlens.streaming import jobs as stream
+from sessionlens.streaming.upserts import UpsertLog
 
 
 def _norm(rows):
@@ -63,10 +66,40 @@ def test_rollup_stream_restart(spark, scratch, arriving):
 def test_report_stream_restart(spark, scratch, arriving):
     t, inbox, deliver, n = arriving
     src = stream.StreamSource(inbox, max_files_per_trigger=2)
-    days, report, ck = (os.path.join(scratch, x) for x in ("deltas", "report", "ck"))
+    days, counters, report, ck = (os.path.join(scratch, x) for x in ("days", "counters", "report", "ck"))
     deliver(2)
-    stream.session_report_stream(spark, src, t.users, t.tasks, days, report, ck)
+    stream.session_report_stream(spark, src, t.users, t.tasks, days, counters, report, ck)
     deliver(n)
-    stream.session_report_stream(spark, src, t.users, t.tasks, days, report, ck)
+    stream.session_report_stream(spark, src, t.users, t.tasks, days, counters, report, ck)
     expected = session_report_all_tasks(t.actions, t.users, t.tasks)
     assert _norm(stream.read_report(spark, report).collect()) == _norm(expected.collect())
+
+
+def test_large_ids_and_late_years_reach_the_report(spark, scratch):
+    """Made-up rows: a category beyond the whole numbers of a float beside a null one, and the last second of the calendar."""
+    large = 9007199254740993
+    actions = actions_df(spark, [act("a", 1, "2026-03-01 1:00:00", category=large), act("a", 1, "2026-03-01 1:00:02"),
+                                 act("b", 1, "9999-12-31 23:59:59", date="2026-03-01")])
+    users = users_df(spark, [(1, 30, "cook", "Anmu", "male")])
+    tasks = tasks_df(spark, [(1, f'{{"startDate":["2026-03-01"],"endDate":["2026-03-01"],"categoryIds":["{large}"]}}'),
+                             (2, '{"startDate":["2026-03-01"],"endDate":["2026-03-01"]}')])
+    inbox, *folders = (os.path.join(scratch, x) for x in ("inbox", "days", "counters", "report", "ck"))
+    actions.write.parquet(inbox)
+    stream.session_report_stream(spark, stream.StreamSource(inbox), users, tasks, *folders)
+    report = stream.read_report(spark, folders[2]).collect()
+    assert {r.task_id: r.session_count for r in report} == {1: 1, 2: 2}
+    assert _norm(report) == _norm(session_report_all_tasks(actions, users, tasks).collect())
+
+
+def test_reading_takes_few_batches_and_replays_change_nothing(spark, scratch):
+    log = UpsertLog(spark, scratch, ["id"], compact_every=3)
+
+    def add(batch):
+        log.add(spark.createDataFrame([(batch, batch), (0, batch)], "id long, value long"), batch)
+
+    for batch in range(8):
+        add(batch)
+        assert len(log._sources(None)[1]) < 3
+    for batch in (7, 7):
+        add(batch)
+    assert sorted(tuple(r) for r in log.current().collect()) == [(0, 7), *((i, i) for i in range(1, 8))]
