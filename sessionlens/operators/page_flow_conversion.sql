@@ -1,4 +1,4 @@
-WITH
+WITH analysis_tasks AS (SELECT * FROM main.analysis_tasks UNION ALL SELECT * FROM page_flow_tasks),
 -- include: _parsed_actions
 ,
 -- include: _decoded_tasks
@@ -9,15 +9,15 @@ WITH
 ),
 flows AS (
     SELECT f.task_id, d.start_date, d.end_date,
-           list_filter(string_split(nullif(json_extract_string(CASE WHEN json_valid(f.j) THEN f.j END, '$.targetPageFlow[0]'), ''), ','),
-                       lambda x: x <> '') AS items
+           list_filter(string_split(nullif(CASE WHEN json_valid(f.j) AND json_type(f.j, '$.targetPageFlow') = 'ARRAY' THEN json_extract_string(f.j, '$.targetPageFlow[0]') END, ''), ','),
+                       lambda x: trim(x) <> '') AS items
     FROM flow_src f JOIN decoded_tasks d ON d.task_id = f.task_id AND d.valid
 ),
 good_flows AS (
-    SELECT task_id, start_date, end_date, list_transform(items, lambda x: CAST(x AS BIGINT)) AS flow
+    SELECT task_id, start_date, end_date, list_transform(items, lambda x: CAST(trim(x) AS BIGINT)) AS flow
     FROM flows
     WHERE items IS NOT NULL AND len(items) >= 2
-      AND len(list_filter(items, lambda x: NOT coalesce(regexp_full_match(x, '[+-]?[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL, false))) = 0
+      AND len(list_filter(items, lambda x: NOT coalesce(regexp_full_match(trim(x), '[+-]?[0-9]+') AND TRY_CAST(trim(x) AS BIGINT) IS NOT NULL, false))) = 0
 ),
 steps AS (
     SELECT task_id, i AS step, flow[i] AS from_page, flow[i + 1] AS to_page

@@ -38,7 +38,7 @@ from sessionlens.operators.sessions import empty_sets, profile_side, session_act
 from sessionlens.operators.stats import (
     COUNTER_COLUMNS, bucket_counts_long, counter_aggs, counters_by_task, session_ratios,
 )
-from sessionlens.operators.tasks import valid_tasks
+from sessionlens.operators.tasks import range_days, valid_tasks
 
 TASK_PARAM_COLUMNS = ["start_date", "end_date", "start_age", "end_age", "professionals", "cities", "sexes",
                       "keywords", "category_ids"]
@@ -109,17 +109,6 @@ def candidate_profiles(days: DataFrame, users: DataFrame, narrow: bool = False)
     return sessions.drop("candidates").join(pairs.join(profiles, "candidate", "inner"), "session_id", "inner")
 
 
-def range_days(tasks: DataFrame, first, last) -> DataFrame:
-    """One row per distinct task range and day in it, from ``first`` to ``last``, the days the log has.
-
-    Cutting the ranges to the log keeps one that ends in the year 9999 small.
-    """
-    days = F.sequence(F.greatest("start_date", F.lit(first)), F.least("end_date", F.lit(last)))
-    return (tasks.where((F.col("start_date") <= F.col("end_date")) & (F.col("start_date") <= F.lit(last))
-                        & (F.col("end_date") >= F.lit(first)))
-            .select("start_date", "end_date").distinct().select("*", F.explode(days).alias("range_day")))
-
-
 def _pair_with_ranges(candidates: DataFrame, ranges: DataFrame) -> DataFrame:
     """Pair session rows with the task ranges that hold at least one of the session's load dates, once each."""
     dates = candidates.withColumn("_dates", F.array_sort(F.transform("days", lambda d: d["load_date"])))

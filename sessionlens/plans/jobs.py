@@ -305,7 +305,7 @@ def top_categories_by_task(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 def page_flow_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return flows.page_flow_conversion(t.actions, t.tasks)
+    return flows.page_flow_conversion(t.actions, t.tasks.unionByName(t.page_flow_tasks))
 
 
 # --- purchases and visitors --------------------------------------------------------------

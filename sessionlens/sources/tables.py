@@ -72,6 +72,11 @@ class Tables:
     def tasks(self) -> DataFrame:
         return scan_tasks(self.spark, self.path("analysis_tasks"))
 
+    @property
+    def page_flow_tasks(self) -> DataFrame:
+        """Requests for page flows, in the form of analysis tasks and under ids of their own."""
+        return scan_tasks(self.spark, self.path("page_flow_tasks"))
+
     @property
     def packed_sessions(self) -> DataFrame:
         return scan_packed_sessions(self.spark, self.path("packed_sessions"))

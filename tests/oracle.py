@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["visit_actions", "user_profiles", "analysis_tasks", "packed_sessions", "record_patches"]
+TABLES = ["visit_actions", "user_profiles", "analysis_tasks", "page_flow_tasks", "packed_sessions", "record_patches"]
 
 
 def duckdb_rows(sql: str, tables_dir: str):

@@ -69,13 +69,13 @@ def test_matches_brute_force_across_hours_and_dates(spark):
     assert any(n > 0 for _, _, _, _, n, _ in got[1])
 
 
-def test_many_flow_tasks_take_the_equi_join_path(spark, monkeypatch):
-    from sessionlens.operators import flows
+def test_flows_are_decoded_like_other_parameters(spark):
     rows = [{"session_id": "s", "user_id": 1, "page_id": p, "date": "2026-03-01",
              "action_time": f"2026-03-01 1:00:0{i}"} for i, p in enumerate([1, 2, 1, 2, 3])]
-    params = [(1, json.dumps({"startDate": ["2026-03-01"], "endDate": ["2026-03-01"], "targetPageFlow": ["1,2,3"]}))]
-    df, tasks = actions_df(spark, rows), tasks_df(spark, params)
-    expected = sorted(page_flow_conversion(df, tasks).collect())
-    monkeypatch.setattr(flows, "MAX_FLOW_TASKS", 0)
-    assert sorted(page_flow_conversion(df, tasks).collect()) == expected
-    assert [tuple(r)[1:] for r in expected] == [(1, 1, 2, 2, 2, 1.0), (2, 2, 3, 2, 1, 0.5)]
+    dates = '"startDate":["2026-03-01"],"endDate":["2026-03-01"]'
+    flows = ['["1, 2 ,,3"]', '"[\\"1,2\\"]"', "12", "null", "[]", '["1"]', '["1,x"]', "[1]", '["1,2","3"]']
+    params = [(i, f'{{{dates},"targetPageFlow":{f}}}') for i, f in enumerate(flows)]
+    result = sorted(tuple(r) for r in page_flow_conversion(actions_df(spark, rows), tasks_df(spark, params)).collect())
+    assert result == [(0, 1, 1, 2, 2, 2, 1.0), (0, 2, 2, 3, 2, 1, 0.5), (8, 1, 1, 2, 2, 2, 1.0)]
+    assert page_flow_conversion(actions_df(spark, []), tasks_df(spark, params)).where("jump_count > 0").count() == 0
+    assert page_flow_conversion(actions_df(spark, rows), tasks_df(spark, [])).count() == 0
