@@ -59,6 +59,12 @@ def hour_key(ts: str | Column) -> Column:
     return F.format_string("%04d-%02d-%02d_%02d", F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts))
 
 
+def hour_number(ts: str | Column) -> Column:
+    """Whole hours from 1970 to a zoneless timestamp."""
+    ts = _col(ts)
+    return F.unix_date(F.to_date(ts)) * 24 + F.hour(ts)
+
+
 def _items(c: Column) -> Column:
     """Comma-separated items with surrounding white space removed, empty items dropped."""
     trimmed = F.transform(F.split(c, ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))

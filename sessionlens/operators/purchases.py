@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sessionlens.functions.parsing import hour_number, parse_id_list
 from sessionlens.operators.actions import clean_actions
 from sessionlens.sources.checkpoints import stored
 
@@ -27,21 +28,16 @@ def _timed(actions: DataFrame) -> DataFrame:
     return clean_actions(actions).where("session_id IS NOT NULL AND user_id IS NOT NULL AND action_time IS NOT NULL")
 
 
-def _hour_number(ts: str) -> Column:
-    """Hours since 1970 of a zoneless time."""
-    return F.unix_date(F.to_date(ts)) * 24 + F.hour(ts)
-
-
 @F.pandas_udf(T.StringType())
-def _plain_keyword(keyword: pd.Series) -> pd.Series:
+def _plain(text: pd.Series) -> pd.Series:
     """Lower case, composed characters, single spaces and none at the ends; null for blank text."""
-    return keyword.map(lambda k: " ".join(unicodedata.normalize("NFC", k.lower()).split()) or None)
+    return text.map(lambda t: " ".join(unicodedata.normalize("NFC", t.lower()).split()) or None)
 
 
-def plain_keywords(rows: DataFrame) -> DataFrame:
-    """Adds ``keyword``, the plain form of ``search_keyword``; only distinct keywords pass through Python."""
-    distinct = rows.select("search_keyword").where("search_keyword IS NOT NULL").distinct()
-    return rows.join(distinct.withColumn("keyword", _plain_keyword("search_keyword")), "search_keyword", "left")
+def with_plain_text(rows: DataFrame, source: str, plain: str) -> DataFrame:
+    """Adds ``plain``, the plain form of the text in ``source``; only distinct texts pass through Python."""
+    distinct = rows.select(source).where(F.col(source).isNotNull()).distinct()
+    return rows.join(distinct.withColumn(plain, _plain(source)), source, "left")
 
 
 def latest_before(moments: DataFrame, key: str, ts: str, value: str) -> DataFrame:
@@ -51,7 +47,7 @@ def latest_before(moments: DataFrame, key: str, ts: str, value: str) -> DataFram
     each hour, then from hour to hour, so no window holds more than an hour of
     a key or its number of hours.
     """
-    rows = moments.withColumn("_hour", _hour_number(ts))
+    rows = moments.withColumn("_hour", hour_number(ts))
     inside = Window.partitionBy(key, "_hour").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = rows.groupBy(key, "_hour").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(ts))).alias("_last"))
@@ -74,10 +70,10 @@ def search_attribution(actions: DataFrame) -> DataFrame:
         "session_id", "action_time", "search_keyword",
         holds_id("order_category_ids", "order_product_ids").cast("long").alias("orders"),
         holds_id("pay_category_ids", "pay_product_ids").cast("long").alias("payments"))
-    events = plain_keywords(stored(
+    events = with_plain_text(stored(
         rows.where("search_keyword IS NOT NULL OR orders > 0 OR payments > 0")
         .groupBy("session_id", "action_time", "search_keyword")
-        .agg(F.count("*").alias("n"), F.sum("orders").alias("orders"), F.sum("payments").alias("payments")), "search_events"))
+        .agg(F.count("*").alias("n"), F.sum("orders").alias("orders"), F.sum("payments").alias("payments")), "search_events"), "search_keyword", "keyword")
     zero = F.lit(0).cast("long")
     searches = (events.where("keyword IS NOT NULL").groupBy("keyword", "session_id").agg(F.sum("n").alias("n"))
                 .select("keyword", F.col("n").alias("search_count"), F.lit(1).cast("long").alias("session_count"),
@@ -156,3 +152,22 @@ def bought_together(actions: DataFrame, k: int = 10) -> DataFrame:
     return (both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).join(held, "product_id")
             .select("product_id", "rank", "other_product_id", "basket_count",
                     (F.col("basket_count") / F.col("baskets")).alias("confidence")))
+
+
+def city_top_products(actions: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
+    """Per city, the ``k`` products that most of its users paid for, ties to the smaller id.
+
+    Cities are compared in plain form. A user with several profiles belongs to
+    each of their cities. ``reach`` is the share of the city's buyers of any
+    product who bought this one.
+    """
+    lists = actions.where("user_id IS NOT NULL").select("user_id", parse_id_list("pay_product_ids").alias("ids")).where(F.size("ids") > 0)
+    # Beside its products, each buyer has one row without a product, which counts the buyers.
+    bought = lists.select("user_id", F.explode(F.array_append("ids", F.lit(None))).alias("product_id")).distinct()
+    cities = with_plain_text(users.select("user_id", "city"), "city", "plain").where("plain IS NOT NULL").select(
+        "user_id", F.col("plain").alias("city")).distinct()
+    counts = stored(bought.join(cities, "user_id").groupBy("city", "product_id").agg(F.count("*").alias("buyer_count")), "city_buyers")
+    totals = counts.where("product_id IS NULL").select("city", F.col("buyer_count").alias("buyers"))
+    best = Window.partitionBy("city").orderBy(F.desc("buyer_count"), "product_id")
+    return (counts.where("product_id IS NOT NULL").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .join(totals, "city").select("city", "rank", "product_id", "buyer_count", (F.col("buyer_count") / F.col("buyers")).alias("reach")))

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionlens import schemas
 from sessionlens.operators import actions as act
 from sessionlens.operators import (
-    audience, categories, flows, purchases, quality, records, segments, sessions, stats, tasks as task_ops,
+    accounts, audience, categories, flows, purchases, quality, records, segments, sessions, stats, tasks as task_ops, traffic,
 )
-from sessionlens.plans import all_tasks, catalog_reports, report
+from sessionlens.plans import all_tasks, catalog_reports, overlap, report
 from sessionlens.sources import catalog, views
 from sessionlens.sources.tables import Tables
 from sessionlens.streaming import jobs as streaming
@@ -251,6 +251,11 @@ def approx_session_count_all_tasks(spark: SparkSession, tables_dir: str) -> Data
     return all_tasks.approx_session_count_all_tasks(t.actions, t.users, t.tasks)
 
 
+def segment_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return overlap.segment_overlap(t.actions, t.users, t.tasks)
+
+
 # --- data quality ------------------------------------------------------------------
 
 def multi_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,6 +327,15 @@ def bought_together(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     return purchases.bought_together(Tables(spark, tables_dir).actions, k)
 
 
+def city_top_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return purchases.city_top_products(t.actions, t.users, k)
+
+
+def linked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.linked_accounts(Tables(spark, tables_dir).actions)
+
+
 def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.user_retention(Tables(spark, tables_dir).actions)
 
@@ -330,6 +344,20 @@ def session_sample(spark: SparkSession, tables_dir: str, one_in: int = 100) -> D
     return audience.session_sample(Tables(spark, tables_dir).actions, one_in)
 
 
+# --- traffic ----------------------------------------------------------------------------
+
+def peak_action_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.peak_action_rates(Tables(spark, tables_dir).actions)
+
+
+def concurrent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.concurrent_sessions(Tables(spark, tables_dir).actions)
+
+
+def common_page_paths(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    return traffic.common_page_paths(Tables(spark, tables_dir).actions, k)
+
+
 # --- streaming --------------------------------------------------------------------------
 
 def stream_actions_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

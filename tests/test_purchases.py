@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
-from helpers import act, actions_df
+from helpers import act, actions_df, users_df
 
 from sessionlens.operators import purchases
 
@@ -104,7 +104,16 @@ def test_the_best_partners_are_ranked(spark):
     assert result == [(1, 1, 2, 2, 2 / 3), (2, 1, 1, 2, 1.0), (3, 1, 1, 2, 1.0)]
 
 
+def test_products_of_a_city(spark):
+    users = users_df(spark, [(u, 30, "nurse", c, "female") for u, c in [
+        (1, " Caf\u00e9  Town"), (1, "cafe\u0301 town"), (1, "Other"), (2, "CAF\u00c9 TOWN "), (3, "caf\u00e9 town"), (4, None), (5, "  "), (6, "other")]])
+    rows = [act(None, u, None, pay_product_ids=p) for u, p in [(1, "7,8,7"), (1, "7"), (2, "8,x"), (3, "x"), (4, "8"), (5, "8"), (None, "9"), (9, "9")]]
+    result = sorted(tuple(r) for r in purchases.city_top_products(actions_df(spark, rows * 2), users, k=2).collect())
+    assert result == [("caf\u00e9 town", 1, 8, 2, 1.0), ("caf\u00e9 town", 2, 7, 1, 0.5), ("other", 1, 7, 1, 1.0), ("other", 2, 8, 1, 1.0)]
+
+
 def test_empty_log(spark):
     empty = actions_df(spark, [])
     for report in (purchases.search_attribution, purchases.category_funnel, purchases.bought_together):
         assert report(empty).collect() == []
+    assert purchases.city_top_products(empty, users_df(spark, [])).collect() == []
