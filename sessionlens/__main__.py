@@ -1,7 +1,7 @@
 """Command line: run the writing jobs over a folder of tables.
 
     python -m sessionlens report       --tables DIR --task ID --stats OUT
-    python -m sessionlens all-tasks    --tables DIR --out OUT [--resume]
+    python -m sessionlens all-tasks    --tables DIR --out OUT [--resume] [--tasks-per-commit N]
     python -m sessionlens sessions     --tables DIR --out OUT
     python -m sessionlens ingest       --raw PATH --out OUT --quarantine OUT [--load-id ID]
     python -m sessionlens segment      --tables DIR --task ID --out OUT
@@ -35,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("--tables", required=True)
     a.add_argument("--out", required=True)
     a.add_argument("--resume", action="store_true")
+    a.add_argument("--tasks-per-commit", type=int, default=500)
     s = sub.add_parser("sessions", help="build the enriched session table")
     s.add_argument("--tables", required=True)
     s.add_argument("--out", required=True)
@@ -61,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
             outputs.run_session_report(spark, args.tables, args.task, args.stats)
         elif args.command == "all-tasks":
             t = Tables(spark, args.tables)
-            outputs.run_all_tasks(spark, t.actions, t.users, t.tasks, args.out, resume=args.resume)
+            outputs.run_all_tasks(spark, t.actions, t.users, t.tasks, args.out, args.resume, args.tasks_per_commit)
         elif args.command == "sessions":
             t = Tables(spark, args.tables)
             outputs.write_session_table(sessions.session_table_build(t.actions, t.users), args.out)

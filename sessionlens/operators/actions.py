@@ -96,18 +96,22 @@ def ingest_actions(actions: DataFrame) -> DataFrame:
     return split_actions(actions)[0]
 
 
-def _parsed_time() -> Column:
-    return parse_action_time("action_time")
+def _day_text(instant: Column) -> Column:
+    """The day of ``instant`` as text. A usable time starts with its day, so comparing the two reaches the scan."""
+    return F.least(instant.cast("date"), F.lit("9999-12-31").cast("date")).cast("string")
 
 
 def actions_before(actions: DataFrame, instant) -> DataFrame:
     """Raw actions whose parsed action time is strictly before ``instant`` (zoneless)."""
-    return actions.where(_parsed_time() < F.lit(instant).cast("timestamp_ntz"))
+    instant = F.lit(instant).cast("timestamp_ntz")
+    not_later = F.col("action_time") < F.concat(_day_text(instant), F.lit("!"))  # the sign after the space
+    return actions.where(not_later & (parse_action_time("action_time") < instant))
 
 
 def actions_after(actions: DataFrame, instant) -> DataFrame:
     """Raw actions whose parsed action time is strictly after ``instant`` (zoneless)."""
-    return actions.where(_parsed_time() > F.lit(instant).cast("timestamp_ntz"))
+    instant = F.lit(instant).cast("timestamp_ntz")
+    return actions.where((F.col("action_time") >= _day_text(instant)) & (parse_action_time("action_time") > instant))
 
 
 def actions_today_yesterday(actions: DataFrame, as_of=None) -> DataFrame:

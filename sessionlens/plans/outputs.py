@@ -17,8 +17,10 @@ from sessionlens import schemas
 from sessionlens.functions.parsing import parse_date
 from sessionlens.operators import actions as act
 from sessionlens.operators import records, sessions, tasks as task_ops
+from sessionlens.operators.stats import session_ratios
 from sessionlens.plans import all_tasks, report
 from sessionlens.sources import tables
+from sessionlens.sources.checkpoints import stored
 from sessionlens.sources.files import partition_path, write_replacing, write_replacing_partitions
 
 
@@ -82,14 +84,15 @@ def run_session_report(spark: SparkSession, tables_dir: str, task_id, stats_path
 
 
 def run_all_tasks(spark: SparkSession, actions: DataFrame, users: DataFrame, task_table: DataFrame,
-                  out_dir: str, resume: bool = False) -> None:
+                  out_dir: str, resume: bool = False, tasks_per_commit: int = 500) -> None:
     """Report every valid task into ``out_dir/results`` keyed by task id; list rejected tasks.
 
     ``out_dir/rejected`` receives every invalid task with its reason.
     Results are partitioned by ``task_id``: a rerun replaces the rows of the
-    tasks it computes and nothing else.  With ``resume`` the tasks already
-    present in the results are skipped, so a run stopped between commits
-    carries on without losing or duplicating task rows.
+    tasks it computes and nothing else. Tasks are committed in groups of about
+    ``tasks_per_commit``. The log is read once for all groups: what they share
+    is stored first. With ``resume`` the tasks already present in the results
+    are skipped, so a run that stopped halfway keeps its finished groups.
     """
     write_replacing(task_ops.validate_tasks(task_table), os.path.join(out_dir, "rejected"))
     results_path = os.path.join(out_dir, "results")
@@ -97,8 +100,17 @@ def run_all_tasks(spark: SparkSession, actions: DataFrame, users: DataFrame, tas
     if resume and _exists(spark, results_path):
         done = spark.read.parquet(results_path).select("task_id").distinct()
         todo = task_table.join(done, "task_id", "left_anti")
-    rows = all_tasks.session_report_all_tasks(actions, users, todo)
-    write_replacing_partitions(rows, results_path, ["task_id"])
+    groups = -(-task_ops.valid_tasks(todo).count() // tasks_per_commit)
+    if groups <= 1:
+        rows = all_tasks.session_report_all_tasks(actions, users, todo)
+        write_replacing_partitions(rows, results_path, ["task_id"])
+        return
+    # Written once: later commits must not change which tasks were left to do.
+    todo = stored(todo.withColumn("commit", F.pmod(F.xxhash64("task_id"), F.lit(groups))), "tasks_to_do")
+    days = stored(all_tasks.AllTasksPlan(actions, users, todo).days(), "session_days")
+    for group in range(groups):
+        plan = all_tasks.AllTasksPlan(None, users, todo.where(F.col("commit") == group), days=days)
+        write_replacing_partitions(session_ratios(plan.counters()), results_path, ["task_id"])
 
 
 def read_all_task_results(spark: SparkSession, out_dir: str) -> DataFrame:

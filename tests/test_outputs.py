@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from helpers import act, actions_df, tasks_df, users_df
 from pyspark.sql import functions as F
 
@@ -53,8 +54,37 @@ def test_all_tasks_results_keyed_and_resumable(spark, scratch):
     assert [r["task_id"] for r in spark.read.parquet(os.path.join(out, "rejected")).collect()] == [3]
 
 
+def test_a_stopped_run_keeps_its_finished_groups(spark, scratch, monkeypatch):
+    a = actions_df(spark, [act("s1", 1, "2026-03-01 1:00:00", keyword="tea"), act("s1", 1, "2026-03-02 1:00:05"),
+                           act("s2", 2, "2026-03-02 1:00:00", category=3)])
+    users = users_df(spark, [(1, 20, "a", "b", "c"), (2, 30, "d", "e", "f")])
+    extra = ["", ',"keywords":["tea"]', ',"categoryIds":["3"]']
+    tasks = tasks_df(spark, [(i, f'{{"startDate":["2026-03-0{1 + i % 2}"],"endDate":["2026-03-02"]{extra[i % 3]}}}') for i in range(12)])
+    write, commits = outputs.write_replacing_partitions, []
+
+    def stopping_at(last):
+        def commit(rows, path, columns):
+            if len(commits) == last:
+                raise KeyboardInterrupt
+            commits.append({r["task_id"] for r in rows.select("task_id").collect()})
+            write(rows, path, columns)
+        return commit
+
+    monkeypatch.setattr(outputs, "write_replacing_partitions", stopping_at(2))
+    with pytest.raises(KeyboardInterrupt):
+        outputs.run_all_tasks(spark, a, users, tasks, scratch, tasks_per_commit=3)
+    finished = set().union(*commits)
+    assert 0 < len(finished) < 12
+    assert {r["task_id"] for r in outputs.read_all_task_results(spark, scratch).collect()} == finished
+    commits.clear()
+    monkeypatch.setattr(outputs, "write_replacing_partitions", stopping_at(None))
+    outputs.run_all_tasks(spark, a, users, tasks, scratch, resume=True, tasks_per_commit=3)
+    assert sorted(i for ids in commits for i in ids) == sorted(set(range(12)) - finished)
+    got = sorted(outputs.read_all_task_results(spark, scratch).collect())
+    assert got == sorted(all_tasks.session_report_all_tasks(a, users, tasks).collect())
+
+
 def test_segment_export_and_report_append(spark, scratch, tables_001):
-    import pytest
     from sessionlens.operators.tasks import TaskError
     from sessionlens.plans import jobs
     base = os.path.join(scratch, "segments")

@@ -54,3 +54,18 @@ def test_scans_read_only_needed_columns(spark, tables_01):
 def test_category_report_prunes_both_scans_by_date(spark, tables_01):
     text = _formatted(jobs.top_categories_by_task(spark, tables_01))
     assert len(re.findall(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(date,", text)) == _action_scans(text)
+
+
+def test_counting_a_keyword_task_gathers_no_keywords(spark):
+    from helpers import actions_df, tasks_df, users_df
+
+    from sessionlens.plans import report
+    param = '{"startDate":["2026-03-01"],"endDate":["2026-03-02"],"keywords":["tea"],"categoryIds":["3"]}'
+    tables = actions_df(spark, []), users_df(spark, []), tasks_df(spark, [(1, param)])
+    assert "collect_set" not in _formatted(report.session_report(*tables, 1))
+    assert "collect_set" in _formatted(report.segment_sessions(*tables, 1))
+
+
+def test_time_slices_reach_the_scan(spark, tables_001):
+    assert "LessThan(action_time,2026-03-15!)" in _formatted(jobs.actions_before(spark, tables_001))
+    assert "GreaterThanOrEqual(action_time,2026-03-15)" in _formatted(jobs.actions_after(spark, tables_001))
