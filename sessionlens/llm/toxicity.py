@@ -24,6 +24,9 @@ STEMS = (4, 6)
 FIT_DOCUMENTS = 8_000
 #: A term is used if its share of toxic documents is so many standard errors from the average.
 LEAST_Z = 5.0
+#: Terms are chosen among all labelled documents first, then among those that the model takes for toxic. That finds
+#: words that say nothing alone, but tell an insult from a harmless use of the same word. So often at most:
+LOOKS = 3
 FACTORS, STEPS, RATE, DECAY = 4, 400, 0.05, 1e-2
 
 
@@ -118,14 +121,35 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS)
     marked = rows.select("row", "toxic").toArrow().sort_by("row")
     if not marked.num_rows:
         return FactorizationMachine(np.zeros(0, np.uint64), 0.0, np.zeros(0), np.zeros((0, FACTORS)))
-    labels = marked["toxic"].to_numpy()
-    share = float((labels.sum() + 0.5) / (len(labels) + 1))
+    ids, toxic = marked["row"].to_numpy(), marked["toxic"].to_numpy()
     places = rows.select("row", "toxic", F.explode("terms").alias("term"))
-    apart = F.abs(F.sum("toxic") - F.count("*") * share) >= LEAST_Z * F.sqrt(F.count("*") * share * (1 - share))
-    telling = places.groupBy("term").agg(apart.alias("apart")).where("apart").select("term")
-    found = places.join(telling, "term").select("row", "term").toArrow()
-    terms, term = np.unique(found["term"].to_numpy().view(np.uint64), return_inverse=True)
-    return FactorizationMachine.fit(terms, term, np.searchsorted(marked["row"].to_numpy(), found["row"].to_numpy()), labels)
+    among, found = np.ones(len(ids), bool), None
+    for look in range(LOOKS):
+        more = telling_terms(places, ids[among], toxic[among], slack=min(look, 1))
+        found = pa.concat_tables([found, more]).group_by(["row", "term"]).aggregate([]) if look else more
+        terms, term = np.unique(found["term"].to_numpy().view(np.uint64), return_inverse=True)
+        if look and len(terms) == len(model.terms):
+            break
+        text = np.searchsorted(ids, found["row"].to_numpy())
+        model = FactorizationMachine.fit(terms, term, text, toxic)
+        among = model.margin(term, text, len(ids))[0] >= 0
+        if toxic[among].all():
+            break
+    return model
+
+
+def telling_terms(places: DataFrame, rows: np.ndarray, toxic: np.ndarray, slack: int) -> pa.Table:
+    """Where the terms occur whose share of toxic documents stands out among the documents ``rows``.
+
+    ``slack`` is added to the variance: among documents that are nearly all
+    toxic, a single clean one would make each of its terms stand out.
+    """
+    share = float((toxic.sum() + 0.5) / (len(toxic) + 1))
+    among = F.broadcast(places.sparkSession.createDataFrame(pa.table({"row": rows})))  # a part of the bounded sample
+    apart = (F.abs(F.sum("toxic") - F.count("*") * share)
+             >= LEAST_Z * F.sqrt(F.count("*") * share * (1 - share) + slack))
+    telling = places.join(among, "row").groupBy("term").agg(apart.alias("apart")).where("apart").select("term")
+    return places.join(telling, "term").select("row", "term").toArrow()
 
 
 def score_documents(docs: DataFrame, model: FactorizationMachine) -> DataFrame:

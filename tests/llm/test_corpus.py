@@ -1,5 +1,6 @@
 """The corpus operators on small made-up tables, against brute-force versions and exact round trips."""
 
+import dataclasses
 import hashlib
 import itertools
 import os
@@ -312,3 +313,25 @@ def test_toxicity_is_learnt_from_labels(spark):
     nothing = table.limit(0)
     scores = toxicity.toxicity(table.select("doc_id", "text"), nothing.select("doc_id", "toxic"))
     assert scores.select("score").distinct().count() == 1
+
+
+def test_two_words_may_be_toxic_only_together(spark):
+    """Made-up prose: "zorb" is an insult only beside "vexlar", which alone is as often toxic as any other word."""
+    rng = np.random.default_rng(1)
+    words = [a + b + c for a in "bdfgklmn" for b in "aeiou" for c in "prst"]
+    rows = []
+    for i in range(4000):
+        mention, mild = rng.random() < 0.3, rng.random() < 0.12
+        plain = not mention and rng.random() < 0.12
+        text = [*rng.choice(words, 30), *["snark"] * plain, *["zorb"] * mild, *["vexlar"] * mention]
+        rows.append((i, " ".join(rng.permutation(text)), int(plain or (mild and mention))))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+
+    def wrong(vectors):
+        used = dataclasses.replace(model, vectors=vectors)
+        scores = {r["doc_id"]: r["_toxicity"] for r in toxicity.score_documents(table, used).collect()}
+        return sum((scores[i] >= 0.5) != toxic for i, _, toxic in rows if zlib.crc32(str(i).encode()) % 5 == 0)
+
+    assert wrong(model.vectors) <= 3
+    assert wrong(np.zeros_like(model.vectors)) > 50
