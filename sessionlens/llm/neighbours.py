@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sessionlens.llm.storage import stored
 
 #: Tables, and buckets that a query looks into in each, at least. Wider vectors have more buckets: there it is a quarter
-#: of them. Vectors without any structure need this many for about 90 % recall.
+#: of them, and three eighths beyond 128 numbers. Vectors without any structure need this many for 90 % recall.
 TABLES, PROBES = 4, 32
 #: Bytes of vectors in one batch of hashed rows, about.
 BATCH_BYTES = 16_000_000
@@ -37,7 +37,7 @@ def hadamard(x: np.ndarray) -> np.ndarray:
 
 
 def closest_axes(vectors: np.ndarray, longest: float, table: int, count: int, candidate: bool) -> np.ndarray:
-    """Numbers of the signed axes closest to each rotated vector: ``count``, for a query a quarter of all at least.
+    """Numbers of the signed axes closest to each rotated vector: ``count``, for a query at least the share that its width needs.
 
     Shorter vectors have smaller inner products. A stored vector therefore
     gets the length it lacks to ``longest`` in a direction that no query has.
@@ -52,7 +52,8 @@ def closest_axes(vectors: np.ndarray, longest: float, table: int, count: int, ca
         lacking[lacking < 1e-3 * longest] = 0
         turned = turned + lacking[:, None] * signs[3] / np.sqrt(size)
     both = np.concatenate((turned, -turned), axis=1)
-    count = min(count if candidate else max(count, size // 2), 2 * size)
+    share = size // 2 if size <= 128 else size * 3 // 4
+    count = min(count if candidate else max(count, share), 2 * size)
     return np.argpartition(-both, count - 1, axis=1)[:, :count] + table * 2 * size
 
 

@@ -48,29 +48,37 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, Filling]]
     return [(bins, filling) for group in by_room.values() for bins, filling in group if filling]
 
 
-def completions(lengths: list[int], counts: dict[int, int], room: int, slack: int,
-                tries: int = 60) -> list[tuple[int, Filling]]:
+def completions(lengths: list[int], counts: dict[int, int], room: int, slack: int, width: int,
+                steps: int) -> tuple[list[tuple[int, Filling]], bool, int]:
     """Undominated ways to fill ``room``, wasting at most ``slack``; least waste, then fewest pieces first.
 
     ``lengths`` ascend. A filling is dominated if some of its pieces could be
     swapped for one larger unused length without overflowing: the swap keeps
-    the small, flexible pieces for later.
+    the small, flexible pieces for later. A small ``width`` looks at the most
+    promising fillings only; the second value says whether these are all, the
+    third how many steps of at most ``steps`` it took.
     """
     found: list[tuple[int, Filling]] = []
     stack: list[tuple[int, Filling]] = [(room, ())]
-    while stack and tries:
+    tries, taken, whole = 60 * width, 0, True
+    while stack and tries and taken < steps:
         left, filling = stack.pop()
         top = bisect_right(lengths, min(left, filling[-1] if filling else left))
-        fits = [x for x in reversed(lengths[max(0, top - 12):top]) if filling.count(x) < counts[x]]
+        bottom = max(0, top - 12 * width)
+        whole &= not bottom
+        fits = [x for x in reversed(lengths[bottom:top]) if filling.count(x) < counts[x]]
+        taken += 1 + len(fits)
         if not fits:
             tries -= 1
             if left <= slack and not _dominated(filling, left, lengths):
                 found.append((left, filling))
-                if not left and len(filling) <= 2:
+                if not left and len(filling) <= 1:  # at least as good as any other
+                    return [(left, filling)], True, taken
+                if not left and len(filling) == 2 and width == 1:
                     break
             continue
         stack += [(left - x, (*filling, x)) for x in reversed(fits)]
-    return sorted(found, key=lambda x: (x[0], len(x[1])))
+    return sorted(found, key=lambda x: (x[0], len(x[1]))), whole and not stack, taken
 
 
 def _dominated(filling: Filling, waste: int, lengths: list[int]) -> bool:
@@ -87,46 +95,70 @@ def complete_bins(counts: dict[int, int], capacity: int, nodes: int = 6000) -> l
     """Fillings for all pieces, by bin completion with branch and bound.
 
     Fills the sequence of the largest remaining piece in each undominated way,
-    as often as the counts allow, and backtracks when the waste so far rules
-    out fewer sequences than the best solution known. That is best-fit
-    decreasing at first. ``nodes`` bounds the search; the best solution found
-    by then counts.
+    as often as the counts allow or once, and backtracks when the waste so far
+    rules out fewer sequences than the best solution known. That is best-fit
+    decreasing at first. The search starts with the most promising fillings of
+    each sequence and is repeated with twice as many until it has tried all,
+    which proves the best solution, or has used up its ``nodes``.
     """
     best = best_fit(counts, capacity)
     best_bins = sum(n for n, _ in best)
     total = sum(length * n for length, n in counts.items())
     least = -(-total // capacity)
+    width, whole = 1, False
+    while best_bins > least and nodes > 0 and not whole:
+        better, whole, nodes = _search(counts, capacity, best_bins, width, nodes)
+        if better:
+            best, best_bins = better, sum(n for n, _ in better)
+        width *= 2
+    return best
+
+
+def _search(counts: dict[int, int], capacity: int, best_bins: int, width: int,
+            nodes: int) -> tuple[list[tuple[int, Filling]], bool, int]:
+    """The best solution with fewer than ``best_bins`` sequences, if any; whether all was tried; the nodes left."""
+    best: list[tuple[int, Filling]] = []
+    total = sum(length * n for length, n in counts.items())
+    least = -(-total // capacity)
     left = Counter(counts)
     path: list[tuple[int, Filling, int, Iterator]] = []
-    waste = 0
+    waste, whole = 0, True
 
-    def branches() -> Iterator[tuple[int, Filling]]:
+    def branches() -> Iterator[tuple[int, Filling, bool]]:
+        nonlocal nodes, whole
         lengths = sorted(x for x, n in left.items() if n)
         largest = lengths[-1]
         left[largest] -= 1
         slack = (best_bins - 1) * capacity - total - waste
-        found = completions([x for x in lengths if left[x]], left, capacity - largest, slack)
+        found, all_found, steps = completions([x for x in lengths if left[x]], left, capacity - largest, slack,
+                                              width, 100 * max(nodes, 100))
         left[largest] += 1
-        return iter([(w, (largest, *filling)) for w, filling in found[:4]])
-
-    options = branches() if total else iter(())
-    while best_bins > least and nodes:
+        if width > 1:
+            nodes -= steps // 100
+        repeats = (False, True) if width > 1 else (False,)
+        whole &= all_found and len(found) <= 4 * width and width > 1
+        return iter([(w, (largest, *filling), once) for w, filling in found[:4 * width] for once in repeats])
+
+    options = branches()
+    while best_bins > least and nodes > 0:
         nodes -= 1
         step = next(options, None)
         if step is None:
             if not path:
-                break
+                return best, whole, nodes
             used, filling, lost, options = path.pop()
             waste -= lost
             for x in filling:
                 left[x] += used
             continue
-        lost, filling = step
+        lost, filling, once = step
         room_for_waste = (best_bins - 1) * capacity - total - waste
         used = min(left[x] // n for x, n in Counter(filling).items())
         if lost:
             used = min(used, room_for_waste // lost)
-        if not used:
+        if once:
+            used = min(used - 1, 1)  # a single use is new only where more are possible
+        if used <= 0:
             continue
         path.append((used, filling, lost * used, options))
         waste += lost * used
@@ -138,7 +170,7 @@ def complete_bins(counts: dict[int, int], capacity: int, nodes: int = 6000) -> l
             best = [(n, f) for n, f, _, _ in path]
             best_bins = sum(n for n, _ in best)
             options = iter(())
-    return best
+    return best, False, nodes
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:

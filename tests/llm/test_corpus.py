@@ -103,6 +103,36 @@ def test_bin_completion_beats_best_fit():
     assert sum(n for n, _ in fillings) <= sum(n for n, _ in packing.best_fit(counts, 2048))
 
 
+def fewest_bins(pieces, capacity):
+    """The least number of bins, by trying every piece in every bin."""
+    def place(i, rooms, most):
+        if len(rooms) >= most:
+            return most
+        if i == len(pieces):
+            return len(rooms)
+        for room in set(rooms):
+            if room >= pieces[i]:
+                others = list(rooms)
+                others.remove(room)
+                most = place(i + 1, [*others, room - pieces[i]], most)
+        return place(i + 1, [*rooms, capacity - pieces[i]], most)
+    return place(0, [], len(pieces) + 1)
+
+
+def test_small_cases_are_packed_in_the_fewest_bins():
+    rng = random.Random(11)
+    gained = 0
+    for _ in range(300):
+        pieces = sorted((rng.randint(5, 60) for _ in range(rng.randint(1, 11))), reverse=True)
+        counts = {x: pieces.count(x) for x in pieces}
+        fillings = packing.complete_bins(counts, 100)
+        assert {x: sum(n * f.count(x) for n, f in fillings) for x in counts} == counts
+        assert all(sum(f) <= 100 for _, f in fillings)
+        assert sum(n for n, _ in fillings) == fewest_bins(pieces, 100)
+        gained += sum(n for n, _ in packing.best_fit(counts, 100)) > fewest_bins(pieces, 100)
+    assert gained
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, texts, repeated, empty):
     rows = sharding.shard_documents(docs, 4).collect()
     assert {r.doc_id: r.size for r in rows} == {i: len((t or "").encode()) + 1 for i, t in texts.items()}
@@ -284,14 +314,15 @@ def test_neighbours_are_nearly_those_of_a_full_search(spark):
     assert few.count() == 4
 
 
-def test_wide_vectors_find_their_neighbours_too(spark):
-    vectors = np.random.default_rng(7).normal(size=(600, 256))
+@pytest.mark.parametrize("width", [256, 768])
+def test_wide_vectors_find_their_neighbours_too(spark, width):
+    vectors = np.random.default_rng(7).normal(size=(600, width))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     found = {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 30 == 0, 10).collect()}
     scores = vectors[::30] @ vectors.T
     scores[np.arange(20), np.arange(0, 600, 30)] = -np.inf
     best = {(30 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:10]}
-    assert len(found & best) >= 0.85 * len(best)
+    assert len(found & best) >= 0.9 * len(best)
 
 
 def test_toxicity_is_learnt_from_labels(spark):
