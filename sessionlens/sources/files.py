@@ -32,6 +32,12 @@ def partition_path(base: str, column: str, value) -> str:
     return os.path.join(base, f"{column}={value}")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any store that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+
+
 def complete_partitions(spark: SparkSession, base: str, column: str) -> list[str]:
     """Values of the folders ``column=value`` under ``base`` that were each written as a table and finished."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

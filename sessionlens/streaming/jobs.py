@@ -27,8 +27,8 @@ from sessionlens.operators.sessions import finish_session, session_actions, sess
 from sessionlens.operators.stats import COUNTER_COLUMNS, session_ratios
 from sessionlens.plans import all_tasks
 from sessionlens.sources.checkpoints import run_folder
-from sessionlens.sources.files import complete_partitions, write_replacing, write_replacing_partitions
-from sessionlens.sources.tables import scan_tasks, scan_users
+from sessionlens.sources.files import complete_partitions, is_folder, write_replacing, write_replacing_partitions
+from sessionlens.sources.tables import scan_tasks, scan_users, table_path
 from sessionlens.streaming.upserts import UpsertLog, latest_versions
 
 
@@ -171,14 +171,16 @@ def read_report(spark: SparkSession, report_path: str) -> DataFrame:
 
 # --- jobs over a folder of tables ------------------------------------------------------
 
-def _table_source(tables_dir: str) -> StreamSource:
-    return StreamSource(tables_dir, "visit_actions.parquet")
+def _table_source(spark: SparkSession, tables_dir: str) -> StreamSource:
+    """The action log of a folder of tables, which is one file or a folder of files."""
+    path = table_path(tables_dir, "visit_actions")
+    return StreamSource(path, "*") if is_folder(spark, path) else StreamSource(tables_dir, os.path.basename(path))
 
 
 def stream_actions_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the action log through the ingest job and return the typed table it built."""
     run = run_folder(spark, "stream_actions_ingest")
-    ingest_stream(spark, _table_source(tables_dir), os.path.join(run, "actions"), os.path.join(run, "quarantine"),
+    ingest_stream(spark, _table_source(spark, tables_dir), os.path.join(run, "actions"), os.path.join(run, "quarantine"),
                   os.path.join(run, "checkpoint"))
     return read_ingested(spark, os.path.join(run, "actions"))
 
@@ -186,7 +188,7 @@ def stream_actions_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_session_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the action log through the incremental rollup and return the current session table."""
     run = run_folder(spark, "stream_session_rollup")
-    session_rollup_stream(spark, _table_source(tables_dir), os.path.join(run, "sessions"),
+    session_rollup_stream(spark, _table_source(spark, tables_dir), os.path.join(run, "sessions"),
                           os.path.join(run, "checkpoint"))
     return current_sessions(spark, os.path.join(run, "sessions"))
 
@@ -196,6 +198,6 @@ def stream_session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_session_report")
     users = scan_users(spark, os.path.join(tables_dir, "user_profiles.parquet"))
     tasks = scan_tasks(spark, os.path.join(tables_dir, "analysis_tasks.parquet"))
-    session_report_stream(spark, _table_source(tables_dir), users, tasks, os.path.join(run, "days"),
+    session_report_stream(spark, _table_source(spark, tables_dir), users, tasks, os.path.join(run, "days"),
                           os.path.join(run, "counters"), os.path.join(run, "report"), os.path.join(run, "checkpoint"))
     return read_report(spark, os.path.join(run, "report"))

@@ -75,6 +75,20 @@ def test_report_stream_restart(spark, scratch, arriving):
     assert _norm(stream.read_report(spark, report).collect()) == _norm(expected.collect())
 
 
+@pytest.fixture()
+def tables_of_files(spark, scratch, tables_001):
+    """The sf0.001 tables in a folder where the action log is itself a folder of three files."""
+    t = Tables(spark, tables_001)
+    for name, table in (("visit_actions", t.actions.repartition(3)), ("user_profiles", t.users), ("analysis_tasks", t.tasks)):
+        table.write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    return scratch
+
+
+def test_ingest_reads_a_log_of_several_files(spark, tables_of_files):
+    expected = split_actions(Tables(spark, tables_of_files).actions)[0]
+    assert _norm(stream.stream_actions_ingest(spark, tables_of_files).collect()) == _norm(expected.collect())
+
+
 def test_large_ids_and_late_years_reach_the_report(spark, scratch):
     """Made-up rows: a category beyond the whole numbers of a float beside a null one, and the last second of the calendar."""
     large = 9007199254740993
