@@ -89,6 +89,12 @@ def test_ingest_reads_a_log_of_several_files(spark, tables_of_files):
     assert _norm(stream.stream_actions_ingest(spark, tables_of_files).collect()) == _norm(expected.collect())
 
 
+def test_report_reads_a_log_of_several_files(spark, tables_of_files):
+    t = Tables(spark, tables_of_files)
+    expected = session_report_all_tasks(t.actions, t.users, t.tasks)
+    assert _norm(stream.stream_session_report(spark, tables_of_files).collect()) == _norm(expected.collect())
+
+
 def test_large_ids_and_late_years_reach_the_report(spark, scratch):
     """Made-up rows: a category beyond the whole numbers of a float beside a null one, and the last second of the calendar."""
     large = 9007199254740993
