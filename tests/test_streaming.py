@@ -95,6 +95,11 @@ def test_report_reads_a_log_of_several_files(spark, tables_of_files):
     assert _norm(stream.stream_session_report(spark, tables_of_files).collect()) == _norm(expected.collect())
 
 
+def test_rollup_reads_a_log_of_several_files(spark, tables_of_files):
+    expected = session_rollup(Tables(spark, tables_of_files).actions)
+    assert _norm(stream.stream_session_rollup(spark, tables_of_files).collect()) == _norm(expected.collect())
+
+
 def test_large_ids_and_late_years_reach_the_report(spark, scratch):
     """Made-up rows: a category beyond the whole numbers of a float beside a null one, and the last second of the calendar."""
     large = 9007199254740993
