@@ -25,23 +25,30 @@ def _known_time() -> Column:
     return F.col("ts") != F.lit(PLACEHOLDER_TIME).cast("timestamp_ntz")
 
 
+def row_digest(columns: list[str]) -> list[Column]:
+    """Two hashes of a row, 128 bits in all, that also tell which columns are null; they stand for wide rows in a shuffle."""
+    nulls = [F.col(c).isNull() for c in columns]
+    return [F.xxhash64(*columns, *nulls).alias("digest"), F.xxhash64(*nulls, *reversed(columns)).alias("check")]
+
+
 def peak_action_rates(actions: DataFrame, seconds: int = 60) -> DataFrame:
     """Per user: distinct actions, the most of them within ``seconds`` (an hour at most), and when that stretch first starts.
 
     A stretch starts at one of the user's actions. Actions are counted per
     second, and those early in an hour are also shown to the hour before it.
     """
-    second = seconds_between(F.lit(PLACEHOLDER_TIME).cast("timestamp_ntz"), "ts")
+    epoch = F.lit(PLACEHOLDER_TIME).cast("timestamp_ntz")
     counts = (actions.withColumn("ts", parse_action_time("action_time")).where("user_id IS NOT NULL").where(_known_time())
-              .select(*schemas.ACTION_COLUMNS, "ts").distinct()
-              .groupBy("user_id", "ts").agg(F.count("*").alias("n")).withColumn("second", second))
-    hour = hour_number("ts")
+              .select("user_id", seconds_between(epoch, "ts").alias("second"), *row_digest(schemas.ACTION_COLUMNS)).distinct()
+              .groupBy("user_id", "second").agg(F.count("*").alias("n")))
+    hour = F.expr("(second - pmod(second, 3600)) DIV 3600")
     early = F.pmod("second", F.lit(3600)) < seconds - 1
     spread = counts.select("*", F.explode(F.when(early, F.array(hour, hour - 1)).otherwise(F.array(hour))).alias("hour"))
     ahead = Window.partitionBy("user_id", "hour").orderBy("second").rangeBetween(0, seconds - 1)
     own = spread.withColumn("within", F.sum("n").over(ahead)).where(F.col("hour") == hour)
-    return (own.groupBy("user_id").agg(F.sum("n").alias("action_count"), F.min(F.struct(-F.col("within"), "ts")).alias("peak"))
-            .select("user_id", "action_count", (-F.col("peak.col1")).alias("peak_actions"), F.col("peak.ts").alias("peak_start")))
+    return (own.groupBy("user_id").agg(F.sum("n").alias("action_count"), F.min(F.struct(-F.col("within"), "second")).alias("peak"))
+            .select("user_id", "action_count", (-F.col("peak.col1")).alias("peak_actions"),
+                    (epoch + F.make_dt_interval(secs=F.col("peak.second"))).alias("peak_start")))
 
 
 def concurrent_sessions(actions: DataFrame) -> DataFrame:

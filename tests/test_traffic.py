@@ -83,3 +83,15 @@ def test_paths_continue_over_hours_and_repeated_pages(spark, minutes, pages):
 def test_empty_log(spark):
     for report in (traffic.peak_action_rates, traffic.concurrent_sessions, traffic.common_page_paths):
         assert report(actions_df(spark, [])).collect() == []
+
+
+def test_wide_rows_are_not_shuffled_to_find_copies(spark):
+    rates = traffic.peak_action_rates(actions_df(spark, [act("a", 1, "2026-03-01 1:00:00", keyword="tent")]))
+    plan = rates._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert exchanges and not any("search_keyword" in line for line in exchanges)
+
+
+def test_ids_in_different_columns_are_different_actions(spark):
+    rows = [act("a", 1, "2026-03-01 1:00:00", **{c: "1"}) for c in ("order_category_ids", "order_product_ids", "pay_category_ids")]
+    assert [r.action_count for r in traffic.peak_action_rates(actions_df(spark, rows + rows)).collect()] == [3]
