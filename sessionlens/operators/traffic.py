@@ -85,9 +85,11 @@ def session_visits(actions: DataFrame) -> DataFrame:
     """The pages that each session visits in each hour, in order, and up to three that ``follow`` in later hours.
 
     Actions are ordered by time and page; neighbours on one page are one visit,
-    which belongs to the hour in which it begins.
+    which belongs to the hour in which it begins. ``alone`` marks a session
+    whose visits all begin in one hour.
     """
-    moments = F.array_sort(F.collect_set(F.struct("ts", "page_id")))
+    second = (F.minute("ts") * 60 + F.second("ts")).alias("second")
+    moments = F.array_sort(F.collect_set(F.struct(second, "page_id")))
     hours = stored(
         actions.where("session_id IS NOT NULL AND user_id IS NOT NULL AND page_id IS NOT NULL")
         .select("session_id", "page_id", parse_action_time("action_time").alias("ts")).where("ts IS NOT NULL")
@@ -100,18 +102,22 @@ def session_visits(actions: DataFrame) -> DataFrame:
     edges = edges.withColumn("continued", continued).withColumn(
         "first", F.slice("first", F.when(F.col("continued"), 2).otherwise(1), F.lit(LONGEST_PATH - 1))).where(F.size("first") > 0)
     later = F.concat(*[F.coalesce(F.lead("first", i).over(in_order), F.array()) for i in range(1, LONGEST_PATH)])
-    follow = edges.select("session_id", "hour", "continued", F.slice(later, 1, LONGEST_PATH - 1).alias("follow"))
+    alone = F.lag("hour").over(in_order).isNull() & F.lead("hour").over(in_order).isNull()
+    follow = edges.select("session_id", "hour", "continued", F.slice(later, 1, LONGEST_PATH - 1).alias("follow"), alone.alias("alone"))
     return hours.join(follow, ["session_id", "hour"]).select(
-        "session_id", F.when(F.col("continued"), F.slice("pages", F.lit(2), F.size("pages"))).otherwise(F.col("pages")).alias("pages"), "follow")
+        "session_id", F.when(F.col("continued"), F.slice("pages", F.lit(2), F.size("pages"))).otherwise(F.col("pages")).alias("pages"), "follow", "alone")
 
 
 def common_page_paths(actions: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` paths of two, three and four successive visits that most sessions contain; ties to the smaller page ids."""
-    visits = session_visits(actions).select("session_id", F.size("pages").alias("n"), F.concat("pages", "follow").alias("pages"))
+    visits = session_visits(actions).select("session_id", "alone", F.size("pages").alias("n"), F.concat("pages", "follow").alias("pages"))
     paths = F.flatten(F.transform(F.sequence(F.lit(1), "n"), lambda i: F.array(
         *[F.slice("pages", i, F.lit(length)) for length in range(2, LONGEST_PATH + 1)])))
     # Near the end of a session the longer slices come out short, and repeat the shorter ones.
-    found = visits.select("session_id", F.explode(F.array_distinct(paths)).alias("pages")).where(F.size("pages") > 1).distinct()
+    found = visits.select("session_id", "alone", F.explode(F.array_distinct(paths)).alias("pages")).where(F.size("pages") > 1)
+    # Only a session with visits in several hours can have a path in two rows; the others needn't be compared.
+    found = found.where("alone").select("pages").unionAll(
+        found.where("NOT alone").select("session_id", "pages").distinct().select("pages"))
     best = Window.partitionBy("path_length").orderBy(F.desc("session_count"), "pages")
     return (found.groupBy("pages").agg(F.count("*").alias("session_count")).withColumn("path_length", F.size("pages"))
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -95,3 +95,12 @@ def test_wide_rows_are_not_shuffled_to_find_copies(spark):
 def test_ids_in_different_columns_are_different_actions(spark):
     rows = [act("a", 1, "2026-03-01 1:00:00", **{c: "1"}) for c in ("order_category_ids", "order_product_ids", "pay_category_ids")]
     assert [r.action_count for r in traffic.peak_action_rates(actions_df(spark, rows + rows)).collect()] == [3]
+
+
+def test_only_sessions_of_several_hours_are_compared(spark):
+    rows = [act(s, 1, f"2026-03-01 {hour}:00:0{second}", page_id=page) for s, hour, second, page in (
+        ("a", 1, 0, 7), ("a", 1, 1, 8), ("b", 1, 0, 7), ("b", 1, 1, 8), ("b", 2, 0, 7), ("b", 2, 1, 8), ("c", 1, 0, 7), ("c", 2, 0, 7))]
+    actions = actions_df(spark, rows)
+    assert {(r.session_id, r.alone) for r in traffic.session_visits(actions).collect()} == {("a", True), ("b", False), ("c", True)}
+    counts = {tuple(r.pages): r.session_count for r in traffic.common_page_paths(actions).collect()}
+    assert counts == {(7, 8): 2, (8, 7): 1, (7, 8, 7): 1, (8, 7, 8): 1, (7, 8, 7, 8): 1}
