@@ -31,8 +31,9 @@ from sessionlens.llm.words import mix, text_blocks
 PIECE = 32
 #: Bytes of text searched for stretches at a time; longer texts are cut, with an overlap.
 BLOCK = 1 << 19
-#: Bytes of text whose stretches meet in one group, and whose repeated strings are scanned in one task.
-GROUP, SCAN = 1 << 23, 1 << 26
+#: Bytes of text whose stretches meet in one group, and whose repeated strings are scanned in one task. A scan holds
+#: 16 bytes for each string and up to three times that while levels are merged.
+GROUP, SCAN = 1 << 23, 1 << 24
 #: Stands for a missing doc_id: such rows come first.
 NO_ID = -(1 << 63)
 
@@ -146,6 +147,11 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def meeting_groups(first: np.ndarray, piece: np.ndarray, place: np.ndarray, groups: int) -> np.ndarray:
+    """The group of each stretch: by its piece if it is the first of its content, else any, spread by ``place``."""
+    return np.where(first, piece % np.uint64(groups), mix(place.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+
+
 STRETCH = "id long, text_hash int, start int, strings int, piece int"
 
 
@@ -167,7 +173,7 @@ def repeated_stretches(docs: DataFrame, length: int, size: int) -> DataFrame:
     groups = size // GROUP + 1
 
     def sieve(batches):
-        for number, batch in enumerate(batches):
+        for batch in batches:
             found = list(text_stretches(batch["text"], length))
             if not found:
                 continue
@@ -179,7 +185,7 @@ def repeated_stretches(docs: DataFrame, length: int, size: int) -> DataFrame:
                 c[order] for c in (ids, hashes, start, strings, piece, content))
             first = np.zeros(len(order), bool)
             first[np.unique(content, return_index=True)[1]] = True
-            group = np.where(first, (piece % np.uint64(groups)).astype(np.int64), number % groups)
+            group = meeting_groups(first, piece, ids + hashes + start // BLOCK, groups)
             order = np.lexsort((first, group))
             key = (2 * group + first)[order]
             edges = np.append(np.flatnonzero(np.diff(key, prepend=-1)), len(key))

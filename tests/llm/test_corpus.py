@@ -226,6 +226,12 @@ def without_repeats(texts, length):
     return result
 
 
+def test_stretches_known_to_repeat_are_spread_over_all_groups():
+    place = np.arange(8000)
+    groups = repeated_passages.meeting_groups(np.zeros(8000, bool), np.full(8000, 5, np.uint64), place, 8)
+    assert np.bincount(groups, minlength=8).min() > 800
+
+
 def test_repeated_passages_match_a_scan_of_all_strings(docs, texts, repeated, empty):
     wanted = without_repeats(texts, 100)
     for r in repeated_passages.repeated_bytes(docs).collect():
