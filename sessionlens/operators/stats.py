@@ -52,26 +52,23 @@ def session_ratios(counters: DataFrame) -> DataFrame:
     return counters.select(*lead, F.col("session_count").cast("bigint").alias("session_count"), *ratios)
 
 
-def _long_form(counters: DataFrame, buckets: list, dimension: str, with_dimension: bool) -> DataFrame:
-    pairs = ", ".join(f"'{label}', `{dimension}_{label}`" for label, _, _ in buckets)
+def _long_form(counters: DataFrame, *dimensions: tuple[str, list]) -> DataFrame:
+    """One row per bucket of the (dimension, buckets) pairs, all from one pass over ``counters``."""
+    rows = [f"'{dimension}', '{label}', `{dimension}_{label}`" for dimension, buckets in dimensions for label, _, _ in buckets]
     lead = [c for c in ("task_id",) if c in counters.columns]
-    if with_dimension:
-        stack = f"stack({len(buckets)}, {pairs}) AS (bucket, session_count)"
-        return counters.select(*lead, F.lit(dimension).alias("dimension"), F.expr(stack))
-    return counters.select(*lead, F.expr(f"stack({len(buckets)}, {pairs}) AS (bucket, session_count)"))
+    return counters.select(*lead, F.expr(f"stack({len(rows)}, {', '.join(rows)}) AS (dimension, bucket, session_count)"))
 
 
 def visit_length_histogram(counters: DataFrame) -> DataFrame:
     """Nine rows, one per duration bucket, zero-filled: bucket and session count."""
-    return _long_form(counters, VISIT_BUCKETS, VISIT_DIMENSION, False)
+    return _long_form(counters, (VISIT_DIMENSION, VISIT_BUCKETS)).drop("dimension")
 
 
 def step_length_histogram(counters: DataFrame) -> DataFrame:
     """Six rows, one per step bucket, zero-filled: bucket and session count."""
-    return _long_form(counters, STEP_BUCKETS, STEP_DIMENSION, False)
+    return _long_form(counters, (STEP_DIMENSION, STEP_BUCKETS)).drop("dimension")
 
 
 def bucket_counts_long(counters: DataFrame) -> DataFrame:
     """Fifteen rows per counter row: dimension, bucket label and session count."""
-    return (_long_form(counters, VISIT_BUCKETS, VISIT_DIMENSION, True)
-            .unionByName(_long_form(counters, STEP_BUCKETS, STEP_DIMENSION, True)))
+    return _long_form(counters, (VISIT_DIMENSION, VISIT_BUCKETS), (STEP_DIMENSION, STEP_BUCKETS))

@@ -71,7 +71,8 @@ def sessions_with_days(days: DataFrame) -> DataFrame:
 
     The whole-session values serve every task whose range covers all of the
     session's load dates, which is most pairs; only sessions crossing a
-    task's range edge are re-merged from their daily partials.
+    task's range edge are re-merged from their daily partials. A session of
+    one load date can't cross one, so it carries no partials (``days`` is empty).
     """
     gathered = days.groupBy("session_id").agg(
         F.collect_list(F.struct(*_DAY_FIELDS)).alias("days"),
@@ -80,8 +81,9 @@ def sessions_with_days(days: DataFrame) -> DataFrame:
         F.min("owner").alias("all_owner"),
         F.max("end_time").alias("all_end_time"),
         F.sum("step_length").alias("all_step_length"))
+    several = F.when(F.col("first_date") < F.col("last_date"), F.col("days")).otherwise(F.slice("days", 1, 0))
     return gathered.select(
-        "session_id", "days", "first_date", "last_date", "all_owner", "all_end_time", "all_step_length",
+        "session_id", several.alias("days"), "first_date", "last_date", "all_owner", "all_end_time", "all_step_length",
         F.array_sort(F.array_distinct(F.flatten(F.transform("days", lambda d: d["search_keywords"]))))
         .alias("all_search_keywords"),
         F.array_sort(F.array_distinct(F.flatten(F.transform("days", lambda d: d["click_category_ids"]))))
@@ -111,7 +113,8 @@ def candidate_profiles(days: DataFrame, users: DataFrame, narrow: bool = False)
 
 def _pair_with_ranges(candidates: DataFrame, ranges: DataFrame) -> DataFrame:
     """Pair session rows with the task ranges that hold at least one of the session's load dates, once each."""
-    dates = candidates.withColumn("_dates", F.array_sort(F.transform("days", lambda d: d["load_date"])))
+    dates = candidates.withColumn("_dates", F.when(F.col("first_date") == F.col("last_date"), F.array("first_date"))
+                                  .otherwise(F.array_sort(F.transform("days", lambda d: d["load_date"]))))
     entries = F.transform("_dates", lambda d, i: F.struct(
         d.alias("entry_day"), F.when(i > 0, F.get("_dates", i - 1)).alias("day_before")))
     first_in_range = F.col("day_before").isNull() | (F.col("day_before") < F.col("start_date"))

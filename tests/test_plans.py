@@ -69,3 +69,7 @@ def test_counting_a_keyword_task_gathers_no_keywords(spark):
 def test_time_slices_reach_the_scan(spark, tables_001):
     assert "LessThan(action_time,2026-03-15!)" in _formatted(jobs.actions_before(spark, tables_001))
     assert "GreaterThanOrEqual(action_time,2026-03-15)" in _formatted(jobs.actions_after(spark, tables_001))
+
+
+def test_bucket_counts_come_from_one_scan(spark, tables_001):
+    assert _action_scans(_formatted(jobs.bucket_counts_all_tasks(spark, tables_001))) == 1
