@@ -30,30 +30,29 @@ def _timed(actions: DataFrame) -> DataFrame:
 
 @F.pandas_udf(T.StringType())
 def _plain(text: pd.Series) -> pd.Series:
-    """Lower case, composed characters, single spaces and none at the ends; null for blank text."""
-    return text.map(lambda t: " ".join(unicodedata.normalize("NFC", t.lower()).split()) or None)
+    """Lower case, composed characters, single spaces and none at the ends; null for null and blank text."""
+    known = {t: " ".join(unicodedata.normalize("NFC", t.lower()).split()) or None for t in text.dropna().unique()}
+    return pd.Series([known.get(t) for t in text], dtype=object)
 
 
-def with_plain_text(rows: DataFrame, source: str, plain: str) -> DataFrame:
-    """Adds ``plain``, the plain form of the text in ``source``; only distinct texts pass through Python."""
-    distinct = rows.select(source).where(F.col(source).isNotNull()).distinct()
-    return rows.join(distinct.withColumn(plain, _plain(source)), source, "left")
+def credited_searches(events: DataFrame) -> DataFrame:
+    """Orders and payments per session and ``keyword``, the latest one at or before them; null if there is none.
 
-
-def latest_before(moments: DataFrame, key: str, ts: str, value: str) -> DataFrame:
-    """Adds ``latest``: the last non-null ``value`` of the same ``key`` at or before ``ts``.
-
-    ``moments`` has one row per key and time. Values are carried along within
-    each hour, then from hour to hour, so no window holds more than an hour of
-    a key or its number of hours.
+    Keywords are carried along within each hour of a session, whose moments are
+    then summed by keyword, and from hour to hour over these sums. So no window
+    holds more than an hour of a session or its keywords of each hour.
     """
-    rows = moments.withColumn("_hour", hour_number(ts))
-    inside = Window.partitionBy(key, "_hour").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = rows.groupBy(key, "_hour").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(ts))).alias("_last"))
-    carried = hours.select(key, "_hour", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
-    return (rows.withColumn("_inside", F.last(value, ignorenulls=True).over(inside)).join(carried, [key, "_hour"])
-            .withColumn("latest", F.coalesce("_inside", "_carried")).drop("_hour", "_inside", "_carried"))
+    moments = (events.withColumn("hour", hour_number("action_time")).repartition("session_id", "hour")
+               .groupBy("session_id", "hour", "action_time")
+               .agg(F.min("keyword").alias("keyword"), F.sum("orders").alias("orders"), F.sum("payments").alias("payments")))
+    inside = Window.partitionBy("session_id", "hour").orderBy("action_time").rowsBetween(Window.unboundedPreceding, 0)
+    hours = (moments.withColumn("keyword", F.last("keyword", ignorenulls=True).over(inside))
+             .groupBy("session_id", "hour", "keyword")
+             .agg(F.max("action_time").alias("until"), F.sum("orders").alias("orders"), F.sum("payments").alias("payments")))
+    # Moments before the first search of their hour have no keyword yet; theirs is the last one of an earlier hour.
+    so_far = Window.partitionBy("session_id").orderBy("until").rowsBetween(Window.unboundedPreceding, 0)
+    return (hours.withColumn("keyword", F.last("keyword", ignorenulls=True).over(so_far))
+            .where("orders > 0 OR payments > 0").select("session_id", "keyword", "orders", "payments"))
 
 
 def search_attribution(actions: DataFrame) -> DataFrame:
@@ -70,19 +69,17 @@ def search_attribution(actions: DataFrame) -> DataFrame:
         "session_id", "action_time", "search_keyword",
         holds_id("order_category_ids", "order_product_ids").cast("long").alias("orders"),
         holds_id("pay_category_ids", "pay_product_ids").cast("long").alias("payments"))
-    events = with_plain_text(stored(
+    events = stored(
         rows.where("search_keyword IS NOT NULL OR orders > 0 OR payments > 0")
-        .groupBy("session_id", "action_time", "search_keyword")
-        .agg(F.count("*").alias("n"), F.sum("orders").alias("orders"), F.sum("payments").alias("payments")), "search_events"), "search_keyword", "keyword")
+        .withColumn("keyword", _plain("search_keyword")).groupBy("session_id", "action_time", "keyword")
+        .agg(F.count("*").alias("n"), F.sum("orders").alias("orders"), F.sum("payments").alias("payments")), "search_events")
     zero = F.lit(0).cast("long")
     searches = (events.where("keyword IS NOT NULL").groupBy("keyword", "session_id").agg(F.sum("n").alias("n"))
                 .select("keyword", F.col("n").alias("search_count"), F.lit(1).cast("long").alias("session_count"),
                         zero.alias("order_count"), zero.alias("payment_count")))
-    moments = events.groupBy("session_id", "action_time").agg(
-        F.min("keyword").alias("keyword"), F.sum("orders").alias("orders"), F.sum("payments").alias("payments"))
-    credited = (latest_before(moments, "session_id", "action_time", "keyword").where("orders > 0 OR payments > 0")
-                .select(F.col("latest").alias("keyword"), zero.alias("search_count"), zero.alias("session_count"),
-                        F.col("orders").alias("order_count"), F.col("payments").alias("payment_count")))
+    credited = credited_searches(events).select(
+        "keyword", zero.alias("search_count"), zero.alias("session_count"),
+        F.col("orders").alias("order_count"), F.col("payments").alias("payment_count"))
     counts = ["search_count", "session_count", "order_count", "payment_count"]
     return searches.unionByName(credited).groupBy("keyword").agg(*[F.sum(c).alias(c) for c in counts])
 
@@ -164,8 +161,7 @@ def city_top_products(actions: DataFrame, users: DataFrame, k: int = 10) -> Data
     lists = actions.where("user_id IS NOT NULL").select("user_id", parse_id_list("pay_product_ids").alias("ids")).where(F.size("ids") > 0)
     # Beside its products, each buyer has one row without a product, which counts the buyers.
     bought = lists.select("user_id", F.explode(F.array_append("ids", F.lit(None))).alias("product_id")).distinct()
-    cities = with_plain_text(users.select("user_id", "city"), "city", "plain").where("plain IS NOT NULL").select(
-        "user_id", F.col("plain").alias("city")).distinct()
+    cities = users.select("user_id", _plain("city").alias("city")).where("city IS NOT NULL").distinct()
     counts = stored(bought.join(cities, "user_id").groupBy("city", "product_id").agg(F.count("*").alias("buyer_count")), "city_buyers")
     totals = counts.where("product_id IS NULL").select("city", F.col("buyer_count").alias("buyers"))
     best = Window.partitionBy("city").orderBy(F.desc("buyer_count"), "product_id")

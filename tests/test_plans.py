@@ -73,3 +73,7 @@ def test_time_slices_reach_the_scan(spark, tables_001):
 
 def test_bucket_counts_come_from_one_scan(spark, tables_001):
     assert _action_scans(_formatted(jobs.bucket_counts_all_tasks(spark, tables_001))) == 1
+
+
+def test_sessions_are_credited_without_a_join(spark, tables_001):
+    assert "Join" not in _formatted(jobs.search_attribution(spark, tables_001))
