@@ -68,11 +68,12 @@ def top_categories_by_task(selected: DataFrame, task_ranges: DataFrame, actions:
     filed inside the task's load-date range count, as for the truncated
     sessions.  Ranking as in ``top_categories``, ranks 1..k per task.
     """
-    pairs = selected.select("task_id", "session_id").distinct().join(
-        task_ranges.select("task_id", "start_date", "end_date"), "task_id")
-    events = session_day_categories(actions)
-    in_range = F.col("load_date").between(F.col("start_date"), F.col("end_date"))
-    counted = (pairs.join(events, "session_id").where(in_range)
+    # A session moves once with all its tasks, not once for each.
+    sessions = (selected.select("task_id", "session_id").join(task_ranges.select("task_id", "start_date", "end_date"), "task_id")
+                .groupBy("session_id").agg(F.collect_set(F.struct("start_date", "end_date", "task_id")).alias("tasks")))
+    in_range = F.filter("tasks", lambda t: F.col("load_date").between(t["start_date"], t["end_date"]))
+    counted = (sessions.join(session_day_categories(actions), "session_id")
+               .select(F.inline(in_range), "category_id", *[f"{kind}_count" for kind in KINDS])
                .groupBy("task_id", "category_id")
                .agg(*[F.sum(f"{kind}_count").cast("bigint").alias(f"{kind}_count") for kind in KINDS]))
     ranked = counted.withColumn("rank", F.row_number().over(Window.partitionBy("task_id").orderBy(*_ranking())))

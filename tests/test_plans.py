@@ -77,3 +77,8 @@ def test_bucket_counts_come_from_one_scan(spark, tables_001):
 
 def test_sessions_are_credited_without_a_join(spark, tables_001):
     assert "Join" not in _formatted(jobs.search_attribution(spark, tables_001))
+
+
+def test_category_report_moves_a_session_once_for_all_tasks(spark, tables_001):
+    text = _formatted(jobs.top_categories_by_task(spark, tables_001))
+    assert not re.search(r"hashpartitioning\(task_id#\d+L?, session_id", text)
