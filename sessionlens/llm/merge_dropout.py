@@ -15,12 +15,15 @@ import itertools
 import math
 import re
 import struct
+import sys
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -33,8 +36,16 @@ UNITS = re.compile("\n| +[^ \n]*|[^ \n]+")
 
 #: Random numbers that are drawn at a time.
 DRAWS = 4096
-#: Units of so many characters are not remembered.
+#: Units of so many characters are not remembered, and are cut alone.
 LONG = 64
+#: So many characters are taken from a table at a time, and so many of them are encoded together; bounds the memory.
+TAKEN, TOGETHER = 1 << 25, 1 << 22
+#: Fewer texts than this are encoded one by one, which is then faster.
+FEW = 48
+#: Stands where no piece starts, and for characters that the vocabulary lacks.
+NOTHING = (1 << 24) - 1
+#: Comes after every merge.
+NO_MERGE = (1 << 63) - 1
 
 
 class PieceModel:
@@ -58,14 +69,61 @@ class PieceModel:
         return b"".join(map(self.bytes.__getitem__, ids.tolist()))[1:].decode()
 
 
+class MergeTable:
+    """The merges of a model in arrays, to look up many pairs of pieces at once.
+
+    A merge is one number: its order among all, then 16 bits for the place of its
+    first piece, then 24 bits for the id of the joined piece. The smallest comes first.
+    """
+
+    def __init__(self, model: PieceModel):
+        ids, order = model.ids, {rank: i for i, rank in enumerate(sorted({*model.ranks.values()}))}
+        rows = defaultdict(list)
+        for piece, rank in model.ranks.items():
+            for i in range(1, len(piece)):
+                if piece[:i] in ids and piece[i:] in ids:
+                    rows[ids[piece[:i]]].append((ids[piece[i:]], order[rank] << 40 | ids[piece]))
+        # Each left piece has a row with a place for every right piece; rows lie over each other where both have room.
+        size, rng = len(model.bytes) + 1, np.random.default_rng(0)
+        self.nothing = size - 1
+        self.first = np.zeros(size, np.int64)
+        self.left = np.full(size + 8 * sum(map(len, rows.values())), -1)
+        self.merges = np.full(len(self.left), NO_MERGE)
+        for left, row in sorted(rows.items(), key=lambda x: -len(x[1])):
+            rights, merges = np.array(row).T
+            for tries in itertools.count(1):
+                at = rights + rng.integers(len(self.left) - size + 1)
+                if (self.left[at] < 0).all():
+                    break
+                if tries % 500 == 0:
+                    self.left = np.concatenate([self.left, np.full(len(self.left), -1)])
+                    self.merges = np.concatenate([self.merges, np.full(len(self.merges), NO_MERGE)])
+            self.left[at], self.merges[at], self.first[left] = left, merges, at[0] - rights[0]
+        self.letters = np.full(sys.maxunicode + 1, self.nothing)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self.letters[ord(piece)] = i
+        self.letters[ord(" ")], self.letters[ord(SPACE)] = self.letters[ord(SPACE)], self.nothing
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merges of pieces with those after them, at place 0."""
+        at = self.first[left] + right
+        merges = self.merges[at]
+        merges[self.left[at] != left] = NO_MERGE
+        return merges
+
+
+def drawn(first: int, key: bytes, dropout: float) -> np.ndarray:
+    """Whether to skip each of the DRAWS merges from ``first`` on among all that a text's encoding comes to."""
+    return np.frombuffer(hashlib.shake_128(b"%d/%b" % (first, key)).digest(2 * DRAWS), "<u2") < round(dropout * 65536)
+
+
 def skipped_merges(key: bytes, dropout: float) -> Iterator[float]:
-    """Numbers, ascending, of the merges to skip among all that a text's encoding comes to; endless."""
-    limit = round(dropout * 65536)
-    if not limit:
+    """Numbers, ascending, of the merges to skip; endless."""
+    if not round(dropout * 65536):
         yield from itertools.repeat(math.inf)
     for first in itertools.count(0, DRAWS):
-        draws = np.frombuffer(hashlib.shake_128(b"%d/%b" % (first, key)).digest(2 * DRAWS), "<u2")
-        yield from (np.flatnonzero(draws < limit) + first).tolist()
+        yield from (np.flatnonzero(drawn(first, key, dropout)) + first).tolist()
 
 
 def inner_text(unit: str) -> str:
@@ -84,6 +142,7 @@ class Segmenter(dict):
     def __init__(self, model: PieceModel):
         super().__init__()
         self.model = model
+        self.table = MergeTable(model)
 
     def __missing__(self, cut: str | tuple[str, tuple[int, ...]]) -> tuple[int, bytes]:
         """How many merges come up in a short unit, and its ids."""
@@ -144,15 +203,33 @@ class Segmenter(dict):
         pieces = [text[i:end] for i, end in enumerate(after) if end]
         return merge - at, self.pack(pieces, unit), skip
 
-    def encode(self, text: str, key: bytes, dropout: float) -> np.ndarray:
-        """Ids of a whole text; ``key`` decides which merges are skipped."""
+    def encode(self, texts: list[str], keys: list[bytes], dropout: float) -> list[np.ndarray]:
+        """Ids of whole texts; each one's key decides which merges are skipped."""
+        found = [np.zeros(0, "<u4")] * len(texts)
+        order = sorted((i for i, text in enumerate(texts) if text), key=lambda i: len(texts[i]))
+        while order:
+            alike, chars = [], 0  # texts of like length end at about the same time
+            while order and chars < TOGETHER:
+                alike.append(order.pop())
+                chars += len(texts[alike[-1]])
+            spaced, their_keys = [" " + texts[i] for i in alike], [keys[i] for i in alike]
+            if len(alike) < FEW:
+                ids = (self.encode_alone(text, key, dropout) for text, key in zip(spaced, their_keys))
+            else:
+                ids = self.encode_together(spaced, their_keys, dropout)
+            for i, x in zip(alike, ids):
+                found[i] = x
+        return found
+
+    def encode_alone(self, text: str, key: bytes, dropout: float, start: int = 0, at: int = 0) -> np.ndarray:
+        """Ids of a text from the unit on that starts at ``start``, with ``at`` merges before it."""
         if len(self) > MOST_WORDS:
             self.clear()
-        if not text:
-            return np.zeros(0, "<u4")
         skips = skipped_merges(key, dropout)
-        skip, at, found = next(skips), 0, []
-        for unit in UNITS.findall(" " + text):
+        skip, found = next(skips), []
+        while skip < at:
+            skip = next(skips)
+        for unit in UNITS.findall(text, start):
             if len(unit) < LONG:
                 merges, ids = self[unit]
                 if skip < at + merges:
@@ -167,6 +244,103 @@ class Segmenter(dict):
             found.append(ids)
         return np.frombuffer(b"".join(found), "<u4")
 
+    def encode_together(self, texts: list[str], keys: list[bytes], dropout: float) -> list[np.ndarray]:
+        """What ``encode_alone`` gives for each of these texts.
+
+        Which merges are skipped in a unit depends on how many came before it, so a
+        text is cut from start to end. Many texts advance at once, by a merge each.
+        """
+        table, nothing, count = self.table, self.table.nothing, len(texts)
+        firsts = np.cumsum([0, *map(len, texts)])
+        chars = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+        space, line = chars == ord(" "), chars == ord("\n")
+        starts = line | space
+        starts[1:] = line[1:] | line[:-1] | (space[1:] & ~space[:-1])
+        starts[firsts[:-1]] = True
+        unit_chars = np.append(np.flatnonzero(starts), len(chars))
+        sizes, bounds = np.diff(unit_chars), np.searchsorted(unit_chars, firsts)
+        sizes = np.append(sizes, 0)
+        width = int(min(sizes.max(), LONG - 1))
+        rows = np.arange(width)[:, None]
+
+        places = np.arange(len(chars)) + np.cumsum(starts)  # there is an empty place before each unit
+        units = np.append(places[unit_chars[:-1]], places[-1] + 2)
+        pieces = np.full(places[-1] + 2 + width, nothing)
+        pieces[places] = table.letters[chars]
+        lacking = places[pieces[places] == nothing]
+        merges = np.append(table.find(pieces[:-1], pieces[1:]), NO_MERGE)
+        before, after = np.arange(-1, len(pieces) - 1), np.arange(1, len(pieces) + 1)
+
+        # Which merges to skip, for all texts one after the other; few texts come to more merges than characters.
+        blocks = [-(-(n + 4 * LONG) // DRAWS) for n in np.diff(firsts).tolist()]
+        draws = np.cumsum([0, *blocks]) * DRAWS
+        skips = np.concatenate([drawn(i * DRAWS, key, dropout) for key, n in zip(keys, blocks) for i in range(n)])
+
+        reached, merged = bounds[:-1] - 1, draws[:-1].copy()  # each text's unit, and the merges before it
+        text, number = np.arange(count), draws[:-1].copy()
+        first = np.zeros(count, np.int64)  # where the unit starts
+        coming = np.full((width, count), NO_MERGE)  # a column for each text that still advances
+        cells = coming.reshape(-1)
+        while len(text) >= FEW:
+            best = coming.min(0)
+            ready = best < NO_MERGE
+            lane = np.flatnonzero(~ready)
+            if lane.size:
+                ended = text[lane]
+                reached[ended] += 1
+                merged[ended] = number[lane]
+                unit = reached[ended]
+                stop = (unit == bounds[ended + 1]) | (number[lane] + 3 * LONG > draws[ended + 1]) | (sizes[unit] >= LONG)
+                if stop.any():
+                    unit, lane, gone = unit[~stop], lane[~stop], lane[stop]
+                first[lane] = units[unit]
+                size = sizes[unit]
+                row = rows[:size.max(initial=0)]
+                coming[:len(row), lane] = np.where(row < size, merges[units[unit] + row] | row << 24, NO_MERGE)
+                if stop.any():
+                    left = np.ones(len(text), bool)
+                    left[gone] = False
+                    text, number, first, coming = text[left], number[left], first[left], coming.compress(left, 1)
+                    cells = coming.reshape(-1)
+                    continue
+            n, lane = len(text), np.flatnonzero(ready)
+            best = best[lane]
+            row = best >> 24 & 0xFFFF
+            cells[row * n + lane] = NO_MERGE
+            joined = ~skips[number[lane]]
+            number += ready
+            lane, best, row = lane[joined], best[joined], row[joined]
+            new, base = best & 0xFFFFFF, first[lane]
+            at = base + row
+            middle, start = after[at], before[at]
+            end = after[middle]
+            pieces[at], pieces[middle], after[at], before[end] = new, nothing, end, at
+            cells[(middle - base) * n + lane] = NO_MERGE
+            cells[row * n + lane] = table.find(new, pieces[end]) | row << 24
+            inner = np.flatnonzero(start >= base)
+            start, lane = start[inner], lane[inner]
+            row = start - base[inner]
+            cells[row * n + lane] = table.find(pieces[start], new[inner]) | row << 24
+        reached = np.maximum(reached, bounds[:-1])
+
+        found = (pieces != nothing).astype(np.int64)
+        unknown = chars[table.letters[chars] == nothing]
+        found[lacking] = 1 + (unknown > 0x7F) + (unknown > 0x7FF) + (unknown > 0xFFFF)
+        in_bytes = np.zeros(len(pieces), bool)
+        in_bytes[lacking] = True
+        ids = np.repeat(pieces, found).astype("<u4")
+        raw = np.frombuffer(unknown.tobytes().decode("utf-32-le").encode(), np.uint8)
+        ids[np.repeat(in_bytes, found)] = np.array(self.model.byte_ids)[raw]
+        ends = np.append(0, found.cumsum())
+        results = []
+        for i in range(count):
+            cut = ids[ends[units[bounds[i]]]:ends[units[reached[i]]]]
+            if reached[i] < bounds[i + 1]:
+                rest = self.encode_alone(texts[i], keys[i], dropout, unit_chars[reached[i]] - firsts[i], merged[i] - draws[i])
+                cut = np.concatenate([cut, rest])
+            results.append(cut)
+        return results
+
 
 @functools.cache
 def segmenter(path: str) -> Segmenter:
@@ -185,17 +359,19 @@ def encode_documents(docs: DataFrame, model: str, seed: int = 0, dropout: float
     def run(batches):
         pieces = segmenter(model)
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
-                ids, sums = [], []
-                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"]):
-                    ids.append(pieces.encode(text.as_py() or "", f"{seed}/{doc_id}".encode(), dropout))
-                    sums.append(zlib.crc32(pieces.model.decode(ids[-1]).encode()))
-                sizes = np.array([len(x) for x in ids], np.int64)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()),
-                                                 pa.array(np.concatenate([*ids, np.zeros(0, "<u4")]).astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sizes), lists, pa.array(sums, pa.int64())],
-                                                 ["doc_id", "n_tokens", "ids", "decoded_crc32"])
+            taken = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // TAKEN
+            for start, end in itertools.pairwise([0, *(np.flatnonzero(np.diff(taken)) + 1).tolist(), len(batch)]):
+                rows = batch.slice(start, end - start)
+                texts = [text or "" for text in rows["text"].to_pylist()]
+                found = pieces.encode(texts, [f"{seed}/{doc_id}".encode() for doc_id in rows["doc_id"].to_pylist()], dropout)
+                for first in range(0, len(rows), 500):
+                    part, ids = rows.slice(first, 500), found[first:first + 500]
+                    sums = [zlib.crc32(pieces.model.decode(x).encode()) for x in ids]
+                    sizes = np.array([len(x) for x in ids], np.int64)
+                    lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()),
+                                                     pa.array(np.concatenate([*ids, np.zeros(0, "<u4")]).astype(np.int32)))
+                    yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sizes), lists, pa.array(sums, pa.int64())],
+                                                     ["doc_id", "n_tokens", "ids", "decoded_crc32"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(run, "doc_id long, n_tokens long, ids array<int>, decoded_crc32 long"))

@@ -298,6 +298,20 @@ def test_merge_dropout_cuts_a_word_anew_at_every_place(spark):
         assert len(set(cuts[0])) > 2 and usual in cuts[0]
 
 
+@pytest.mark.parametrize("dropout", [0.0, 0.1, 0.95])
+def test_texts_encoded_together_are_cut_as_if_alone(dropout):
+    """The texts are made up: odd characters, runs of spaces and words too long to be remembered."""
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdethinso  \n▁é漢😀\0.,", k=rng.randint(1, 300))) + "x" * (i % 9 // 8 * 70)
+             + " the international" * (i % 7) for i in range(100)]
+    keys = [b"%d" % i for i in range(100)]
+    pieces = merge_dropout.Segmenter(merge_dropout.PieceModel(PIECES))
+    together = pieces.encode_together([" " + text for text in texts], keys, dropout)
+    assert all(np.array_equal(ids, pieces.encode_alone(" " + text, key, dropout))
+               for ids, text, key in zip(together, texts, keys))
+    assert [pieces.model.decode(ids) for ids in together] == texts
+
+
 def test_neighbours_are_nearly_those_of_a_full_search(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(600, 32))
